@@ -133,3 +133,23 @@ def head_check_disagreements(uploads: DataFrame) -> DataFrame:
         ~F.col("full_valid").eqNullSafe(F.col("head_valid"))
         | ~F.col("full_message").eqNullSafe(F.col("head_message"))
     )
+
+
+def staged_uploads(uploads: DataFrame) -> DataFrame:
+    """Verdict and records of every upload from one decoding of its content.
+
+    file_id, bucket, path, size, modified, valid, stage, message, read_count,
+    records (the four-line records of valid uploads, null otherwise). Written
+    once, this table feeds verdicts, manifests and curated reads without
+    decoding any content again.
+    """
+    base = uploads.select("file_id", "bucket", "path", "size", "modified", "content")
+    t = with_lines(_content_for_checks(base))
+    judged = t.select(
+        "file_id", "bucket", "path", "size", "modified", "lines",
+        *_judge(F.col("path"), F.col("decodable"), F.col("lines")),
+    )
+    return judged.select(
+        "file_id", "bucket", "path", "size", "modified", "valid", "stage", "message", "read_count",
+        F.when(F.col("valid"), fq.records_of(F.col("lines"))).alias("records"),
+    )
