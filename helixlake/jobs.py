@@ -19,7 +19,7 @@ from helixlake.operators import manifests, reports
 from helixlake.operators import validation as val
 from helixlake.operators.curation import CURATED_COLUMNS, classify_reads, curated_reads
 from helixlake.plans import catalog, warehouse
-from helixlake.plans.ingest import Lake, ingest, read_per_file, write_curated, write_per_file
+from helixlake.plans.ingest import Lake, ingest, read_per_file, stage, write_curated, write_per_file
 from helixlake.plans.workspace import run_folder, table_name
 from helixlake.sources import events as ev
 from helixlake.sources import fastq, inventory, processed, tables
@@ -36,15 +36,31 @@ def _uploads(spark: SparkSession, folder: str) -> DataFrame:
     return tables.seq_files(spark, folder)
 
 
+def _staged_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts and records of the current uploads, written once and read back.
+
+    Decoding and judging content is the expensive step, so it runs once per
+    query and later filters and joins read the written table; this also cuts
+    the lineage back to the raw bytes.
+    """
+    lake = Lake(run_folder(spark, "stage"))
+    return stage(spark, current_uploads(_uploads(spark, folder)), lake)
+
+
 def _curated_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated reads of all valid current uploads, as a lazy plan (nothing written)."""
-    staged = val.staged_uploads(current_uploads(_uploads(spark, folder)))
-    return curated_reads(staged)
+    """Curated reads of all valid current uploads (only the staging table is written)."""
+    return curated_reads(_staged_current(spark, folder))
 
 
 def _current_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    up = _uploads(spark, folder)
-    return val.staged_uploads(current_uploads(up)).drop("records")
+    return _staged_current(spark, folder).drop("records")
+
+
+def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts of every upload (re-uploads included), written once and read back."""
+    path = Lake(run_folder(spark, "verdicts")).verdicts
+    val.validate_uploads(_uploads(spark, folder)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Validation of every upload -------------------------------------------------
@@ -87,12 +103,12 @@ def head_check_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every rejected upload with its quarantine key, stage and reason."""
-    return manifests.quarantine_manifest(val.validate_uploads(_uploads(spark, folder)))
+    return manifests.quarantine_manifest(_verdicts(spark, folder))
 
 
 def validated_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid upload with its two validation tags."""
-    return manifests.validated_manifest(val.validate_uploads(_uploads(spark, folder)))
+    return manifests.validated_manifest(_verdicts(spark, folder))
 
 
 def quarantine_relocation(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +120,7 @@ def quarantine_relocation(spark: SparkSession, folder: str) -> DataFrame:
     """
     lake = Lake(run_folder(spark, "relocate"))
     up = _uploads(spark, folder)
-    verdicts = val.validate_uploads(up)
+    verdicts = _verdicts(spark, folder)
     write_per_file(manifests.quarantine_manifest(verdicts), lake.quarantine, dynamic=False)
     reasons = read_per_file(spark, lake.quarantine)
     rejected = up.select("file_id", "size", "content").join(reasons, "file_id")
@@ -148,14 +164,14 @@ def zone_keys(spark: SparkSession, folder: str) -> DataFrame:
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected uploads and bytes by stage and rule."""
     up = _uploads(spark, folder)
-    v = val.validate_uploads(up).join(up.select("file_id", "size"), "file_id")
+    v = _verdicts(spark, folder).join(up.select("file_id", "size"), "file_id")
     return reports.rejection_summary(v)
 
 
 def reupload_history(spark: SparkSession, folder: str) -> DataFrame:
     """Paths uploaded more than once, and whether their verdict changed."""
     up = _uploads(spark, folder)
-    return reports.reupload_history(up, val.validate_uploads(up))
+    return reports.reupload_history(up, _verdicts(spark, folder))
 
 
 def sample_intake_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +265,7 @@ def latest_file_sample_gc(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample, reads and mean GC of only its newest valid current upload."""
     from helixlake.functions.paths import sample_part
 
-    staged = val.staged_uploads(current_uploads(_uploads(spark, folder))).filter(F.col("valid"))
+    staged = _staged_current(spark, folder).filter(F.col("valid"))
     keyed = staged.withColumn("sample_id", sample_part(F.col("path")))
     newest = keyed.groupBy("sample_id").agg(
         F.max_by("file_id", F.struct("modified", "path", "file_id")).alias("file_id")

@@ -47,12 +47,16 @@ def drop_empty_partitions(spark: SparkSession, table: str, samples: DataFrame, r
     ids = [r.sample_id for r in gone.limit(MAX_DROPPED_PARTITIONS + 1).collect()]
     if len(ids) > MAX_DROPPED_PARTITIONS:
         raise ValueError("too many emptied samples for one incremental run; run a full ingest")
-    cols = ", ".join(c.split()[0] for c in CURATED_DDL.split(", ") if not c.startswith("sample_id"))
+    empty = ", ".join(
+        f"CAST(NULL AS {c.split()[1]}) AS {c.split()[0]}"
+        for c in CURATED_DDL.split(", ")
+        if not c.startswith("sample_id")
+    )
     for s in ids:
         value = "__HIVE_DEFAULT_PARTITION__" if s is None else s
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} PARTITION (sample_id = {_quote(value)}) "
-            f"SELECT {cols} FROM {table} WHERE false"
+            f"SELECT {empty} WHERE false"
         )
     spark.catalog.refreshTable(table)
 

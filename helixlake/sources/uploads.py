@@ -8,6 +8,7 @@ only receives the bytes of '.gz' rows (other rows pass it a null).
 
 from __future__ import annotations
 
+import functools
 import gzip
 import sys
 import zlib
@@ -35,12 +36,20 @@ def _gunzip_one(blob):
         return None
 
 
-@pandas_udf("binary")
-def gunzip(blobs: pd.Series) -> pd.Series:
-    """Decompress gzip bytes; null when they are not a complete gzip stream."""
+def _gunzip_batch(blobs: pd.Series) -> pd.Series:
     return blobs.map(_gunzip_one)
 
 
+@functools.cache
+def _gunzip_udf():
+    return pandas_udf(_gunzip_batch, "binary")
+
+
+def gunzip(blob: Column) -> Column:
+    """Decompress gzip bytes; null when they are not a complete gzip stream."""
+    return _gunzip_udf()(blob)
+
+
 def is_gzip_key(path: Column) -> Column:
     return path.endswith(".gz")
 
