@@ -84,3 +84,21 @@ def status_documents(outcome_rows: DataFrame) -> DataFrame:
             F.struct(F.col("result").alias("result"), F.col("conversion_message").alias("message"))
         ).alias("converter_body"),
     )
+
+
+# Reference SQL (DuckDB) for sample ids and zone keys, used as test oracles.
+KEY_SAMPLE_IDS_SQL = """
+SELECT file_id, path,
+  CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[3] END AS sample_id
+FROM seq_files
+"""
+
+ZONE_KEYS_SQL = """
+SELECT file_id,
+  CASE WHEN starts_with(path, 'raw/') THEN 'quarantine/' || substr(path, 5)
+       ELSE 'quarantine/' || path END AS quarantine_key,
+  CASE WHEN len(string_split(path, '/')) >= 3
+       THEN 'processed/genomics/' || string_split(path, '/')[3] || '/'
+            || string_split(path, '/')[3] || '_reads.csv' END AS processed_key
+FROM seq_files
+"""

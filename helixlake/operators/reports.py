@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from helixlake.functions.events import is_created
 from helixlake.functions.paths import RAW_PREFIX, sample_part, zone
+from helixlake.sources.inventory import CURRENT_OBJECTS_SQL
 
 STANDARD_IA = "STANDARD_IA"
 GLACIER = "GLACIER"
@@ -139,3 +140,28 @@ def inventory_zone_usage(objects: DataFrame) -> DataFrame:
         F.sum("size").cast("long").alias("bytes"),
         F.max("last_modified").alias("newest"),
     )
+
+
+# Reference SQL (DuckDB) for the inventory reports, used as test oracles.
+STORAGE_TIER_REPORT_SQL = f"""
+SELECT bucket, key, size, storage_class, age_days,
+  CASE WHEN starts_with(key, 'raw/') AND age_days >= 90 THEN 'GLACIER'
+       WHEN starts_with(key, 'raw/') AND age_days >= 30 THEN 'STANDARD_IA' END AS due_tier
+FROM (
+  SELECT *, CAST(DATE '2026-07-01' - CAST(last_modified AS DATE) AS INTEGER) AS age_days
+  FROM ({CURRENT_OBJECTS_SQL})
+)
+"""
+
+TIER_BYTES_REPORT_SQL = f"""
+SELECT bucket, storage_class, due_tier, count(*) AS objects, sum(size) AS bytes
+FROM ({STORAGE_TIER_REPORT_SQL})
+GROUP BY bucket, storage_class, due_tier
+"""
+
+INVENTORY_ZONE_USAGE_SQL = f"""
+SELECT bucket, split_part(key, '/', 1) AS zone, count(*) AS objects, sum(size) AS bytes,
+  max(last_modified) AS newest
+FROM ({CURRENT_OBJECTS_SQL})
+GROUP BY bucket, split_part(key, '/', 1)
+"""

@@ -153,3 +153,21 @@ def staged_uploads(uploads: DataFrame) -> DataFrame:
         "file_id", "bucket", "path", "size", "modified", "valid", "stage", "message", "read_count",
         F.when(F.col("valid"), fq.records_of(F.col("lines"))).alias("records"),
     )
+
+
+# Reference SQL (DuckDB) for the naming-convention verdicts, used as a test oracle.
+PATH_VERDICTS_SQL = """
+SELECT file_id, path, msg = 'Filename convention valid' AS valid, msg AS message
+FROM (
+  SELECT file_id, path,
+    CASE
+      WHEN len(string_split(path, '/')) <> 4
+        THEN 'Expected 4 path parts, got ' || len(string_split(path, '/'))
+      WHEN string_split(path, '/')[1] <> 'raw' THEN 'File must be in raw/ prefix'
+      WHEN NOT (ends_with(path, '.fastq') OR ends_with(path, '.fastq.gz'))
+        THEN 'File must end in .fastq or .fastq.gz'
+      ELSE 'Filename convention valid'
+    END AS msg
+  FROM seq_files
+)
+"""

@@ -89,3 +89,54 @@ def arrival_keys(events: DataFrame, prefix: str = RAW_PREFIX, suffixes=(".fastq"
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
+
+
+# Reference SQL (DuckDB) for the notification records and the work list, used as test oracles.
+PARSE_EVENTS_SQL = """
+WITH bodies AS (
+  SELECT event_id, received_at,
+    CASE WHEN json_valid(body) THEN json_extract(body, '$.Records') END AS recs
+  FROM arrival_events
+), sized AS (
+  SELECT *, CASE WHEN json_type(recs) = 'ARRAY' THEN CAST(json_array_length(recs) AS BIGINT) ELSE 0 END AS n
+  FROM bodies
+), each_record AS (
+  SELECT event_id, received_at, json_extract(recs, '$[' || i || ']') AS r, CAST(i AS INTEGER) AS i
+  FROM (SELECT *, unnest(range(n)) AS i FROM sized WHERE n > 0)
+)
+SELECT event_id, received_at, i AS record_no,
+  json_extract_string(r, '$.eventName') AS event_name,
+  CAST(json_extract_string(r, '$.eventTime') AS TIMESTAMPTZ) AS event_time,
+  json_extract_string(r, '$.s3.bucket.name') AS bucket,
+  json_extract_string(r, '$.s3.object.key') AS key,
+  CAST(json_extract(r, '$.s3.object.size') AS BIGINT) AS size
+FROM each_record
+UNION ALL
+SELECT event_id, received_at, NULL, NULL, NULL, NULL, NULL, NULL FROM sized WHERE n = 0
+"""
+
+# Form decoding: '+' is a space, a '%' without two hex digits after it is kept literally.
+DECODE_KEY_SQL = (
+    "url_decode(regexp_replace(replace({key}, '+', ' '), "
+    "'%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)', '%25\\1', 'g'))"
+)
+
+DECODED_KEYS_SQL = f"""
+SELECT event_id, record_no, key AS encoded_key, {DECODE_KEY_SQL.format(key='key')} AS key
+FROM ({PARSE_EVENTS_SQL}) WHERE key IS NOT NULL
+"""
+
+ARRIVAL_FILTER_SQL = f"""
+SELECT event_id, record_no, bucket, dkey AS key, size
+FROM (SELECT *, {DECODE_KEY_SQL.format(key='key')} AS dkey FROM ({PARSE_EVENTS_SQL}) WHERE key IS NOT NULL)
+WHERE starts_with(event_name, 'ObjectCreated:') AND starts_with(dkey, 'raw/') AND ends_with(dkey, '.fastq')
+"""
+
+ARRIVAL_KEYS_SQL = f"""
+SELECT bucket, dkey AS key, count(DISTINCT event_id) AS notices,
+  min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM (SELECT *, {DECODE_KEY_SQL.format(key='key')} AS dkey FROM ({PARSE_EVENTS_SQL}) WHERE key IS NOT NULL)
+WHERE starts_with(event_name, 'ObjectCreated:') AND starts_with(dkey, 'raw/')
+  AND (ends_with(dkey, '.fastq') OR ends_with(dkey, '.fastq.gz'))
+GROUP BY bucket, dkey
+"""

@@ -37,3 +37,20 @@ def list_files(inventory: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """
     under = inventory.filter(F.col("key").startswith(prefix) & ~F.col("key").endswith("/"))
     return current_objects(under).select("bucket", "key", "size", "last_modified")
+
+
+# Reference SQL (DuckDB) for the live objects under raw/, used as a test oracle.
+CURRENT_OBJECTS_SQL = """
+SELECT bucket, key, size, last_modified, storage_class, etag
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY bucket, key ORDER BY last_modified DESC, object_id DESC) AS rn
+  FROM object_inventory
+)
+WHERE rn = 1 AND size IS NOT NULL
+"""
+
+FILE_INVENTORY_SQL = f"""
+SELECT bucket, key, size, last_modified FROM ({CURRENT_OBJECTS_SQL})
+WHERE starts_with(key, 'raw/') AND NOT ends_with(key, '/')
+"""
