@@ -56,6 +56,19 @@ def _current_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return _staged_current(spark, folder).drop("records")
 
 
+def _file_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file read totals of the valid current uploads, written once and read back.
+
+    Aggregate queries need no read rows: each file is summed inside its own
+    row and only that small row is written, so the cost is one pass over the
+    content and a write of one row per file.
+    """
+    path = Lake(run_folder(spark, "file_totals")).zone("file_totals")
+    staged = val.staged_uploads(current_uploads(_uploads(spark, folder)))
+    agg.file_read_totals(staged).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts of every upload (re-uploads included), written once and read back."""
     path = Lake(run_folder(spark, "verdicts")).verdicts
@@ -238,7 +251,7 @@ def high_gc_reads(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_gc(spark: SparkSession, folder: str) -> DataFrame:
     """Read count and mean GC per sample over the curated reads."""
-    return agg.sample_gc(_curated_plan(spark, folder))
+    return agg.sample_gc_of_totals(_file_totals(spark, folder))
 
 
 def samples_ordered(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,17 +261,17 @@ def samples_ordered(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Read count, mean GC and mean length per sample."""
-    return agg.sample_stats(_curated_plan(spark, folder))
+    return agg.sample_stats_of_totals(_file_totals(spark, folder))
 
 
 def sample_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Reads per sample, GC category and length band."""
-    return agg.sample_class_counts(_curated_plan(spark, folder))
+    return agg.sample_class_counts_of_totals(_file_totals(spark, folder))
 
 
 def sample_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sample summary with its GC category and run date."""
-    return agg.sample_summary(_curated_plan(spark, folder), RUN_DATE)
+    return agg.summary_of_stats(agg.sample_stats_of_totals(_file_totals(spark, folder)), RUN_DATE)
 
 
 def latest_file_sample_gc(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +299,7 @@ def _loaded_summary(spark: SparkSession, folder: str) -> tuple[str, Lake]:
     table = table_name("genomics_summary")
     warehouse.create_summary(spark, table, lake.zone("warehouse/genomics_summary"))
     staging = lake.zone("summary_load")
-    warehouse.write_summary(agg.sample_summary(_curated_plan(spark, folder), RUN_DATE), staging)
+    warehouse.write_summary(sample_summary(spark, folder), staging)
     warehouse.load_parquet(spark, table, staging)
     return table, lake
 

@@ -13,7 +13,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixlake.functions.classify import gc_category
+from helixlake.functions import fastq as fq
+from helixlake.functions.classify import gc_category, quality_band
+from helixlake.functions.paths import sample_id
+
+GC_CATEGORIES = ("LOW", "MEDIUM", "HIGH")
+LENGTH_BANDS = ("SHORT", "LONG")
 
 
 def exact_mean_gc(gc: Column) -> Column:
@@ -67,15 +72,7 @@ def sample_class_counts(curated: DataFrame) -> DataFrame:
 
 def sample_summary(curated: DataFrame, run_date: dt.date) -> DataFrame:
     """sample_stats plus the sample's gc_category (of avg_gc) and the given run_date."""
-    s = sample_stats(curated)
-    return s.select(
-        "sample_id",
-        "total_reads",
-        "avg_gc",
-        "avg_length",
-        gc_category(F.col("avg_gc")).alias("gc_category"),
-        F.lit(run_date).cast("date").alias("run_date"),
-    )
+    return summary_of_stats(sample_stats(curated), run_date)
 
 
 def join_summary(summary: DataFrame, curated: DataFrame, above: float = 50.0) -> DataFrame:
@@ -90,3 +87,104 @@ def join_summary(summary: DataFrame, curated: DataFrame, above: float = 50.0) ->
     return hot.join(summary, "sample_id", "inner").select(
         "sample_id", "run_date", "avg_gc", "total_reads"
     )
+
+
+def _in_class(category: str, band: str):
+    """Predicate on a (gc, len) struct: the read falls in ``category`` and ``band``."""
+    return lambda x: (gc_category(x["gc"]) == category) & (quality_band(x["len"]) == band)
+
+
+def _per_read_metrics(r: Column) -> Column:
+    return F.struct(fq.gc_content(r["sequence"]).alias("gc"), fq.read_length(r["sequence"]).alias("len"))
+
+
+def _totals(m: Column) -> Column:
+    """Per-file totals of an array of (gc, len) structs."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    classes = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("gc_category"),
+                F.lit(b).alias("quality_band"),
+                F.size(F.filter(m, _in_class(c, b))).cast("long").alias("reads"),
+            )
+            for c in GC_CATEGORIES
+            for b in LENGTH_BANDS
+        ]
+    )
+    return F.struct(
+        F.size(m).cast("long").alias("reads"),
+        F.aggregate(
+            m, zero, lambda acc, x: (acc + F.coalesce(x["gc"].cast("decimal(5,2)"), zero)).cast("decimal(38,2)")
+        ).alias("gc_sum"),
+        F.size(F.filter(m, lambda x: x["gc"].isNotNull())).cast("long").alias("gc_count"),
+        F.aggregate(m, F.lit(0).cast("long"), lambda acc, x: acc + x["len"]).alias("length_sum"),
+        classes.alias("classes"),
+    )
+
+
+def file_read_totals(staged: DataFrame) -> DataFrame:
+    """One row per file: the per-file parts of every per-sample aggregate.
+
+    ``staged`` carries path and records (null for rejected files). Columns:
+    file_id, sample_id, reads, gc_sum (decimal sum of two-decimal GC
+    percents), gc_count (reads with a GC value), length_sum, classes (reads
+    per GC category and length band). Each file is summed inside its own
+    row, so the table has one small row per file whatever its read count,
+    and per-sample results shuffle one row per file, never one per read.
+    Rejected files and files without reads have ``reads`` 0; the per-sample
+    functions below skip them.
+
+    The per-read metrics are bound once as the element of a one-item array
+    and every total is taken from that binding, so the expression that
+    decodes and judges the content is referenced a single time and the
+    optimizer has nothing to inline repeatedly.
+    """
+    metrics = F.transform("records", _per_read_metrics)
+    bound = F.element_at(F.transform(F.array(metrics), _totals), 1)
+    t = staged.select("file_id", sample_id(F.col("path")).alias("sample_id"), bound.alias("t"))
+    return t.select("file_id", "sample_id", "t.*")
+
+
+def _with_reads(totals: DataFrame) -> DataFrame:
+    return totals.filter(F.col("reads") > 0)
+
+
+def _mean_of_totals() -> Column:
+    return F.try_divide(F.sum("gc_sum").cast("double"), F.sum("gc_count").cast("double"))
+
+
+def sample_gc_of_totals(totals: DataFrame) -> DataFrame:
+    """sample_id, reads, avg_gc from per-file totals (equal to ``sample_gc`` of the reads)."""
+    return _with_reads(totals).groupBy("sample_id").agg(
+        F.sum("reads").alias("reads"), _mean_of_totals().alias("avg_gc")
+    )
+
+
+def sample_stats_of_totals(totals: DataFrame) -> DataFrame:
+    """sample_id, total_reads, avg_gc, avg_length from per-file totals."""
+    return _with_reads(totals).groupBy("sample_id").agg(
+        F.sum("reads").alias("total_reads"),
+        _mean_of_totals().alias("avg_gc"),
+        (F.sum("length_sum").cast("double") / F.sum("reads").cast("double")).alias("avg_length"),
+    )
+
+
+def sample_class_counts_of_totals(totals: DataFrame) -> DataFrame:
+    """sample_id, gc_category, quality_band, reads for each occurring combination."""
+    per_class = _with_reads(totals).select("sample_id", F.inline("classes")).filter(F.col("reads") > 0)
+    return per_class.groupBy("sample_id", "gc_category", "quality_band").agg(
+        F.sum("reads").alias("reads")
+    )
+
+
+def summary_of_stats(stats: DataFrame, run_date: dt.date) -> DataFrame:
+    """Per-sample stats plus the sample's gc_category (of avg_gc) and the given run_date."""
+    return stats.select(
+        "sample_id",
+        "total_reads",
+        "avg_gc",
+        "avg_length",
+        gc_category(F.col("avg_gc")).alias("gc_category"),
+        F.lit(run_date).cast("date").alias("run_date"),
+    )

@@ -29,9 +29,13 @@ def cast_metrics(reads: DataFrame) -> DataFrame:
 
 
 def curated_reads(staged: DataFrame) -> DataFrame:
-    """Curated rows from staged files (path, valid, records): valid files only.
+    """Curated rows from staged files (path, records): valid files only.
 
+    Staged records are null for rejected files, so exploding them keeps the
+    reads of valid files without a filter. That matters for lazy plans: a
+    filter on the verdict would be pushed below the projection that decodes
+    and judges the content, and evaluated there a second time.
     sample_id is null when the path's sample part is empty.
     """
-    recs = staged.filter(F.col("valid")).select("file_id", "path", F.inline("records"))
+    recs = staged.select("file_id", "path", F.inline("records"))
     return classify_reads(reads_of_records(recs, sample=sample_id)).select(*CURATED_COLUMNS)

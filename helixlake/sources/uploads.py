@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from helixlake.functions.text import drop_byte_order_mark
-from helixlake.operators.sizing import broadcast_if_small
 
 
 # Ship this module's UDF code by value, so executors need not have the package installed.
@@ -84,13 +83,33 @@ def current_file_ids(uploads: DataFrame) -> DataFrame:
     ).select("file_id")
 
 
-def current_uploads(uploads: DataFrame, max_broadcast_rows: int = 4_000_000) -> DataFrame:
+def stale_file_ids(uploads: DataFrame) -> DataFrame:
+    """file_id of every upload that a later version of its (bucket, path) replaced.
+
+    Only re-uploaded paths contribute, so this list is a small share of the
+    table. The newest version per path is joined back on the narrow key
+    columns; a path with many versions still yields one row per version.
+    """
+    keys = uploads.select("file_id", "bucket", "path", "modified")
+    newest = keys.groupBy("bucket", "path").agg(
+        F.max_by("file_id", F.struct("modified", "file_id")).alias("current_id"),
+        F.count(F.lit(1)).alias("versions"),
+    ).filter(F.col("versions") > 1)
+    return keys.join(newest, ["bucket", "path"]).filter(
+        F.col("file_id") != F.col("current_id")
+    ).select("file_id")
+
+
+def current_uploads(uploads: DataFrame, max_broadcast_rows: int = 20_000_000) -> DataFrame:
     """Restrict uploads to current versions.
 
-    The id list is broadcast when its counted size is within
-    ``max_broadcast_rows`` (8 bytes a row), so the wide content column is
-    filtered where it is scanned; beyond that Spark shuffles both sides on
-    file_id.
+    The stale ids (superseded versions) are counted; within
+    ``max_broadcast_rows`` (8 bytes a row) they are broadcast and removed
+    with an anti join where the wide content column is scanned, so content
+    never crosses the network. Beyond that bound Spark shuffles both sides
+    on file_id instead.
     """
-    ids = broadcast_if_small(current_file_ids(uploads), max_broadcast_rows)
-    return uploads.join(ids, "file_id", "left_semi")
+    stale = stale_file_ids(uploads)
+    if stale.count() <= max_broadcast_rows:
+        return uploads.join(F.broadcast(stale), "file_id", "left_anti")
+    return uploads.join(current_file_ids(uploads), "file_id", "left_semi")

@@ -72,3 +72,16 @@ def test_summary_join_repeats_summary_per_high_gc_read(spark, small):
     assert Counter(tuple(r) for r in per_sample.collect()) == Counter(
         tuple(r) for r in high.filter(F.col("sample_id").isNotNull()).collect()
     )
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_per_file_totals_equal_aggregates_over_reads(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    curated = jobs.ingest_batch(spark, path)
+    pairs = [
+        (jobs.sample_stats(spark, path), agg.sample_stats(curated)),
+        (jobs.sample_class_counts(spark, path), agg.sample_class_counts(curated)),
+        (jobs.sample_gc(spark, path), agg.sample_gc(curated)),
+    ]
+    for got, want in pairs:
+        assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
