@@ -23,7 +23,7 @@ from helixlake.plans.ingest import Lake, ingest, read_per_file, stage, write_cur
 from helixlake.plans.workspace import run_folder, table_name
 from helixlake.sources import events as ev
 from helixlake.sources import fastq, inventory, processed, tables
-from helixlake.sources.uploads import current_uploads
+from helixlake.sources.uploads import current_uploads, spread
 from helixlake.functions.fastq import gc_content as gc_content_of
 
 RUN_DATE = dt.date(2026, 7, 1)
@@ -64,7 +64,7 @@ def _file_totals(spark: SparkSession, folder: str) -> DataFrame:
     content and a write of one row per file.
     """
     path = Lake(run_folder(spark, "file_totals")).zone("file_totals")
-    staged = val.staged_uploads(current_uploads(_uploads(spark, folder)))
+    staged = val.staged_uploads(spread(current_uploads(_uploads(spark, folder))))
     agg.file_read_totals(staged).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -72,7 +72,7 @@ def _file_totals(spark: SparkSession, folder: str) -> DataFrame:
 def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts of every upload (re-uploads included), written once and read back."""
     path = Lake(run_folder(spark, "verdicts")).verdicts
-    val.validate_uploads(_uploads(spark, folder)).write.mode("errorifexists").parquet(path)
+    val.validate_uploads(spread(_uploads(spark, folder))).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

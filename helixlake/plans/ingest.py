@@ -33,7 +33,7 @@ from helixlake.operators.curation import CURATED_COLUMNS, curated_reads
 from helixlake.operators.validation import VERDICT_COLUMNS, staged_uploads
 from helixlake.plans import catalog
 from helixlake.sources.processed import CSV_HEADER, CSV_OPTIONS
-from helixlake.sources.uploads import current_uploads
+from helixlake.sources.uploads import current_uploads, spread
 
 MAX_BROADCAST_SAMPLES = 1_000_000
 
@@ -78,7 +78,7 @@ class Lake:
 def stage(spark: SparkSession, uploads: DataFrame, lake: Lake) -> DataFrame:
     """Write verdicts and records of ``uploads`` once and read them back."""
     path = lake.staging()
-    staged_uploads(uploads).write.mode("errorifexists").parquet(path)
+    staged_uploads(spread(uploads)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -113,3 +113,18 @@ def current_uploads(uploads: DataFrame, max_broadcast_rows: int = 20_000_000) ->
     if stale.count() <= max_broadcast_rows:
         return uploads.join(F.broadcast(stale), "file_id", "left_anti")
     return uploads.join(current_file_ids(uploads), "file_id", "left_semi")
+
+
+def spread(uploads: DataFrame) -> DataFrame:
+    """Spread uploads over all cores when the scan yields fewer tasks than that.
+
+    Decoding and judging content is CPU-bound per file. A table stored in a
+    few large row groups scans in a few tasks only, so its rows are shuffled
+    round-robin to one partition per core first. A large table already scans
+    in more tasks than there are cores and is returned unchanged, so its
+    content never crosses the network for this.
+    """
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() >= cores:
+        return uploads
+    return uploads.repartition(cores)
