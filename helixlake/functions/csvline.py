@@ -12,15 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 LINE_BREAK = r"\r?\n"
 
 
 def fields(line: Column) -> Column:
-    """The raw fields of ``line``, quotes still on; an empty line has one empty field."""
-    return F.regexp_extract_all(line, F.lit(FIELD), 1)
+    """The raw fields of ``line``, quotes still on; an empty line has one empty field.
+
+    Every field is matched together with the comma before it, the first one
+    with a comma put in front of the line, so no match is empty and an empty
+    first field is kept.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
