@@ -18,6 +18,7 @@ from helixlake.operators import aggregates as agg
 from helixlake.operators import manifests, reports
 from helixlake.operators import validation as val
 from helixlake.operators.curation import CURATED_COLUMNS, classify_reads, curated_reads
+from helixlake.operators.sizing import broadcast_if_small
 from helixlake.plans import catalog, warehouse
 from helixlake.plans.ingest import Lake, ingest, read_per_file, stage, write_curated, write_per_file
 from helixlake.plans.workspace import run_folder, table_name
@@ -30,6 +31,7 @@ RUN_DATE = dt.date(2026, 7, 1)
 TIER_AS_OF = dt.date(2026, 7, 1)
 INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 HIGH_GC_ABOVE = 50.0
+MAX_BROADCAST_REJECTS = 2_000_000
 
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +55,15 @@ def _curated_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged_current(spark, folder).drop("records")
+    """Verdicts (with size and modified) of the current uploads, written once and read back.
+
+    Only the verdict columns are written; the records are pruned from the
+    plan, so no read is materialised for these per-file reports.
+    """
+    path = Lake(run_folder(spark, "current_verdicts")).verdicts
+    staged = val.staged_uploads(spread(current_uploads(_uploads(spark, folder)))).drop("records")
+    staged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _file_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +146,9 @@ def quarantine_relocation(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = _verdicts(spark, folder)
     write_per_file(manifests.quarantine_manifest(verdicts), lake.quarantine, dynamic=False)
     reasons = read_per_file(spark, lake.quarantine)
-    rejected = up.select("file_id", "size", "content").join(reasons, "file_id")
+    rejected = up.select("file_id", "size", "content").join(
+        broadcast_if_small(reasons, MAX_BROADCAST_REJECTS), "file_id"
+    )
     zone = lake.zone("quarantine_objects")
     rejected.select(
         "file_id", "bucket", "quarantine_key", "size", "stage", "reason", "content"

@@ -16,7 +16,7 @@ CURATED_DDL = (
     "read_id STRING, sequence STRING, quality_scores STRING, read_length INT, "
     "gc_content DOUBLE, gc_category STRING, quality_band STRING, sample_id STRING"
 )
-MAX_DROPPED_PARTITIONS = 10_000
+MAX_BROADCAST_SAMPLES = 1_000_000
 
 
 def _quote(value: str) -> str:
@@ -38,15 +38,13 @@ def drop_empty_partitions(spark: SparkSession, table: str, samples: DataFrame, r
 
     Each such partition is overwritten with no rows through the table, which
     removes its files and its catalog entry. Only the sample ids come to the
-    driver, and at most ``MAX_DROPPED_PARTITIONS`` of them per call.
+    driver, one partition of them at a time.
     """
-    kept = broadcast_if_small(reads.select("sample_id").distinct(), MAX_DROPPED_PARTITIONS * 100)
+    kept = broadcast_if_small(reads.select("sample_id").distinct(), MAX_BROADCAST_SAMPLES)
     gone = samples.select("sample_id").distinct().join(
         kept, samples["sample_id"].eqNullSafe(kept["sample_id"]), "left_anti"
     )
-    ids = [r.sample_id for r in gone.limit(MAX_DROPPED_PARTITIONS + 1).collect()]
-    if len(ids) > MAX_DROPPED_PARTITIONS:
-        raise ValueError("too many emptied samples for one incremental run; run a full ingest")
+    ids = (r.sample_id for r in gone.toLocalIterator())
     empty = ", ".join(
         f"CAST(NULL AS {c.split()[1]}) AS {c.split()[0]}"
         for c in CURATED_DDL.split(", ")
