@@ -199,6 +199,11 @@ def reupload_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reupload_history(up, _verdicts(spark, folder))
 
 
+def duplicate_content_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads whose bytes also appear under another path, with the shared digest."""
+    return reports.duplicate_content_report(_uploads(spark, folder))
+
+
 def sample_intake_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample: uploads, current, valid and rejected files, reads and bytes."""
     return reports.sample_intake_report(_uploads(spark, folder), _current_verdicts(spark, folder))

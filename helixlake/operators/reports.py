@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from helixlake.functions.events import is_created
 from helixlake.functions.paths import RAW_PREFIX, sample_part, zone
+from helixlake.operators.sizing import broadcast_if_small
 from helixlake.sources.inventory import CURRENT_OBJECTS_SQL
 
 STANDARD_IA = "STANDARD_IA"
@@ -165,3 +166,44 @@ SELECT bucket, split_part(key, '/', 1) AS zone, count(*) AS objects, sum(size) A
 FROM ({CURRENT_OBJECTS_SQL})
 GROUP BY bucket, split_part(key, '/', 1)
 """
+
+
+MAX_BROADCAST_DIGESTS = 5_000_000
+
+
+def duplicate_content_report(uploads: DataFrame) -> DataFrame:
+    """Uploads whose non-empty bytes also appear under another (bucket, path).
+
+    content_sha256, file_id, bucket, path, sample_id, paths (distinct
+    (bucket, path) pairs holding those bytes). Re-uploads of one path with
+    the same bytes count as one path. Digests are computed where content is
+    scanned, so only 32-byte digests and key columns are shuffled; the list
+    of repeated digests is broadcast when its counted size allows, so a
+    digest shared by a large share of all uploads never lands in one task.
+    """
+    keyed = uploads.filter(F.col("size") > 0).select(
+        "file_id", "bucket", "path", F.sha2(F.col("content"), 256).alias("content_sha256")
+    )
+    per_digest = keyed.groupBy("content_sha256").agg(
+        F.count_distinct("bucket", "path").alias("paths")
+    ).filter(F.col("paths") > 1)
+    repeated = broadcast_if_small(per_digest, MAX_BROADCAST_DIGESTS)
+    return keyed.join(repeated, "content_sha256").select(
+        "content_sha256", "file_id", "bucket", "path",
+        sample_part(F.col("path")).alias("sample_id"), "paths",
+    )
+
+
+# Reference SQL (DuckDB) for the duplicate-content report, used as a test oracle.
+DUPLICATE_CONTENT_REPORT_SQL = """
+WITH keyed AS (
+  SELECT file_id, bucket, path, sha256(content) AS digest FROM seq_files WHERE size > 0
+), repeated AS (
+  SELECT digest, count(DISTINCT (bucket, path)) AS paths FROM keyed
+  GROUP BY digest HAVING count(DISTINCT (bucket, path)) > 1
+)
+SELECT keyed.digest AS content_sha256, file_id, bucket, path,
+  CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[3] END AS sample_id,
+  repeated.paths
+FROM keyed JOIN repeated USING (digest)
+"""

@@ -13,6 +13,7 @@ CASES = {
     "storage_tier_report": (jobs.storage_tier_report, reports.STORAGE_TIER_REPORT_SQL),
     "tier_bytes_report": (jobs.tier_bytes_report, reports.TIER_BYTES_REPORT_SQL),
     "inventory_zone_usage": (jobs.inventory_zone_usage, reports.INVENTORY_ZONE_USAGE_SQL),
+    "duplicate_content_report": (jobs.duplicate_content_report, reports.DUPLICATE_CONTENT_REPORT_SQL),
     "parse_events": (jobs.parse_events, events.PARSE_EVENTS_SQL),
     "decoded_keys": (jobs.decoded_keys, events.DECODED_KEYS_SQL),
     "arrival_filter": (jobs.arrival_filter, events.ARRIVAL_FILTER_SQL),

@@ -66,3 +66,23 @@ def test_reupload_history(spark, data_root, folder):
     }
     assert got == want
     assert Counter(len(v) for v in groups.values() if len(v) > 1) == Counter(v[0] for v in got.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_duplicate_content_report(spark, data_root, folder):
+    import hashlib
+
+    path = f"{data_root}/{folder}"
+    by_digest = defaultdict(list)
+    for u in uploads(path):
+        if u["size"] > 0:
+            by_digest[hashlib.sha256(u["content"]).hexdigest()].append(u)
+    want = Counter()
+    for digest, us in by_digest.items():
+        paths = {(u["bucket"], u["path"]) for u in us}
+        if len(paths) > 1:
+            for u in us:
+                want[(digest, u["file_id"], u["bucket"], u["path"], bf.sample_part(u["path"]), len(paths))] += 1
+    got = Counter(tuple(r) for r in jobs.duplicate_content_report(spark, path).collect())
+    assert got == want
+    assert sum(want.values()) > 0 or folder == "odd"
