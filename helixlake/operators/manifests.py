@@ -86,7 +86,7 @@ def status_documents(outcome_rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for sample ids and zone keys, used as test oracles.
+# DuckDB SQL for sample ids and zone keys, used as test oracles.
 KEY_SAMPLE_IDS_SQL = """
 SELECT file_id, path,
   CASE WHEN len(string_split(path, '/')) >= 3 THEN string_split(path, '/')[3] END AS sample_id

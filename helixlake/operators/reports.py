@@ -143,7 +143,7 @@ def inventory_zone_usage(objects: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the inventory reports, used as test oracles.
+# DuckDB SQL for the inventory reports, used as test oracles.
 STORAGE_TIER_REPORT_SQL = f"""
 SELECT bucket, key, size, storage_class, age_days,
   CASE WHEN starts_with(key, 'raw/') AND age_days >= 90 THEN 'GLACIER'
@@ -194,7 +194,7 @@ def duplicate_content_report(uploads: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the duplicate-content report, used as a test oracle.
+# DuckDB SQL for the duplicate-content report, used as a test oracle.
 DUPLICATE_CONTENT_REPORT_SQL = """
 WITH keyed AS (
   SELECT file_id, bucket, path, sha256(content) AS digest FROM seq_files WHERE size > 0

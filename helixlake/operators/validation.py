@@ -155,7 +155,7 @@ def staged_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the naming-convention verdicts, used as a test oracle.
+# DuckDB SQL for the naming-convention verdicts, used as a test oracle.
 PATH_VERDICTS_SQL = """
 SELECT file_id, path, msg = 'Filename convention valid' AS valid, msg AS message
 FROM (

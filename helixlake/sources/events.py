@@ -91,7 +91,7 @@ def arrival_keys(events: DataFrame, prefix: str = RAW_PREFIX, suffixes=(".fastq"
     )
 
 
-# Reference SQL (DuckDB) for the notification records and the work list, used as test oracles.
+# DuckDB SQL for the notification records and the work list, used as test oracles.
 PARSE_EVENTS_SQL = """
 WITH bodies AS (
   SELECT event_id, received_at,

@@ -39,7 +39,7 @@ def list_files(inventory: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     return current_objects(under).select("bucket", "key", "size", "last_modified")
 
 
-# Reference SQL (DuckDB) for the live objects under raw/, used as a test oracle.
+# DuckDB SQL for the live objects under raw/, used as a test oracle.
 CURRENT_OBJECTS_SQL = """
 SELECT bucket, key, size, last_modified, storage_class, etag
 FROM (

@@ -23,7 +23,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, data_root, folder, name):
+def test_query_equals_sql_oracle(spark, data_root, folder, name):
     query, sql = CASES[name]
     path = f"{data_root}/{folder}"
     assert differences(query(spark, path), duck(path), sql) == ""
