@@ -38,13 +38,15 @@ def drop_empty_partitions(spark: SparkSession, table: str, samples: DataFrame, r
 
     Each such partition is overwritten with no rows through the table, which
     removes its files and its catalog entry. Only the sample ids come to the
-    driver, one partition of them at a time.
+    driver, streamed rather than collected; they are folded into one
+    partition first, so listing them is one small job, not one per
+    shuffle partition.
     """
     kept = broadcast_if_small(reads.select("sample_id").distinct(), MAX_BROADCAST_SAMPLES)
     gone = samples.select("sample_id").distinct().join(
         kept, samples["sample_id"].eqNullSafe(kept["sample_id"]), "left_anti"
     )
-    ids = (r.sample_id for r in gone.toLocalIterator())
+    ids = (r.sample_id for r in gone.coalesce(1).toLocalIterator())
     empty = ", ".join(
         f"CAST(NULL AS {c.split()[1]}) AS {c.split()[0]}"
         for c in CURATED_DDL.split(", ")
