@@ -292,20 +292,27 @@ def sample_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_file_sample_gc(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sample, reads and mean GC of only its newest valid current upload."""
+    """Per sample, reads and mean GC of only its newest valid current upload.
+
+    Works from the per-file totals, so no read row is written: the newest
+    file per sample is picked on narrow columns and its totals give the
+    result.
+    """
     from helixlake.functions.paths import sample_part
 
-    staged = _staged_current(spark, folder).filter(F.col("valid"))
-    keyed = staged.withColumn("sample_id", sample_part(F.col("path")))
+    totals = _file_totals(spark, folder).filter(F.col("valid"))
+    modified = _uploads(spark, folder).select("file_id", "modified")
+    keyed = totals.join(modified, "file_id").withColumn("sample_id", sample_part(F.col("path")))
     newest = keyed.groupBy("sample_id").agg(
-        F.max_by("file_id", F.struct("modified", "path", "file_id")).alias("file_id")
+        F.max_by(
+            F.struct("path", "reads", "gc_sum", "gc_count"), F.struct("modified", "path", "file_id")
+        ).alias("n")
     )
-    chosen = keyed.join(newest, ["sample_id", "file_id"], "left_semi")
-    reads = chosen.select(
-        "sample_id", "path", F.inline_outer("records")
-    ).select("sample_id", "path", "read_no", gc_content_of(F.col("sequence")).alias("gc"))
-    return reads.groupBy("sample_id", "path").agg(
-        F.count("read_no").alias("reads"), agg.exact_mean_gc(F.col("gc")).alias("avg_gc")
+    return newest.select(
+        "sample_id",
+        F.col("n.path").alias("path"),
+        F.coalesce(F.col("n.reads"), F.lit(0)).cast("long").alias("reads"),
+        F.try_divide(F.col("n.gc_sum").cast("double"), F.col("n.gc_count").cast("double")).alias("avg_gc"),
     )
 
 

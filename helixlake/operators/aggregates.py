@@ -126,8 +126,8 @@ def _totals(m: Column) -> Column:
 def file_read_totals(staged: DataFrame) -> DataFrame:
     """One row per file: the per-file parts of every per-sample aggregate.
 
-    ``staged`` carries path and records (null for rejected files). Columns:
-    file_id, sample_id, reads, gc_sum (decimal sum of two-decimal GC
+    ``staged`` carries path, valid and records (null for rejected files).
+    Columns: file_id, path, valid, sample_id, reads, gc_sum (decimal sum of two-decimal GC
     percents), gc_count (reads with a GC value), length_sum, classes (reads
     per GC category and length band). Each file is summed inside its own
     row, so the table has one small row per file whatever its read count,
@@ -142,8 +142,10 @@ def file_read_totals(staged: DataFrame) -> DataFrame:
     """
     metrics = F.transform("records", _per_read_metrics)
     bound = F.element_at(F.transform(F.array(metrics), _totals), 1)
-    t = staged.select("file_id", sample_id(F.col("path")).alias("sample_id"), bound.alias("t"))
-    return t.select("file_id", "sample_id", "t.*")
+    t = staged.select(
+        "file_id", "path", "valid", sample_id(F.col("path")).alias("sample_id"), bound.alias("t")
+    )
+    return t.select("file_id", "path", "valid", "sample_id", "t.*")
 
 
 def _with_reads(totals: DataFrame) -> DataFrame:
