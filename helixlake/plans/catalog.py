@@ -23,11 +23,16 @@ def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_curated(spark: SparkSession, table: str, path: str) -> None:
-    """Create ``table`` over the curated folder if needed and register all its partitions."""
+def register_curated(spark: SparkSession, table: str, path: str, by_batch: bool = False) -> None:
+    """Create ``table`` over the curated folder if needed and register all its partitions.
+
+    With ``by_batch`` the folder has a second partition level, ``batch``,
+    under each sample (the layout the streaming ingest appends to).
+    """
+    ddl, parts = (CURATED_DDL + ", batch BIGINT", "sample_id, batch") if by_batch else (CURATED_DDL, "sample_id")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({CURATED_DDL}) USING parquet "
-        f"PARTITIONED BY (sample_id) LOCATION {_quote(path)}"
+        f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
+        f"PARTITIONED BY ({parts}) LOCATION {_quote(path)}"
     )
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)

@@ -11,14 +11,19 @@ The store's arrival notifications land as Parquet files in a queue folder
 3. validates the current upload of each new key once, writing verdict and
    records to ``staged`` (partitioned by sample and batch) and rejected
    uploads to ``quarantine``;
-4. rebuilds the curated partitions of the samples it touched, from every
-   staged valid upload of those samples, and drops a touched sample's
-   partition when it has no valid reads left.
-
-Every write of batch ``b`` replaces exactly the ``batch=b`` partitions (or
-the touched sample partitions), so a batch replayed after a failure or a
-restart rewrites the same files and the final tables do not change. The
-checkpoint records which queue files each batch read.
+4. writes the reads of the uploads it validated into the curated table,
+   under ``sample_id=<s>/batch=<b>`` of each sample it touched.
+
+Every write of batch ``b`` replaces exactly the ``batch=b`` partitions, so a
+batch replayed after a failure or a restart rewrites the same files and the
+final tables do not change. The checkpoint records which queue files each
+batch read.
+
+A sample's reads in the stream only ever grow: each announced key is
+validated once, against the current version of its upload, and never again.
+So a batch rewrites only the leaves it adds, and its cost follows the new
+data, not the size of the samples it touches; a hot sample that appears in
+every batch is never rewritten as a whole.
 """
 
 from __future__ import annotations
@@ -36,12 +41,10 @@ from helixlake.operators.curation import CURATED_COLUMNS, curated_reads
 from helixlake.operators.sizing import broadcast_if_small
 from helixlake.operators.validation import VERDICT_COLUMNS, staged_uploads
 from helixlake.plans import catalog
-from helixlake.plans.ingest import write_curated
 from helixlake.sources import events as ev
 
 NOTIFICATION_SCHEMA = "event_id BIGINT, received_at TIMESTAMP, body STRING"
 MAX_BROADCAST_KEYS = 2_000_000
-MAX_BROADCAST_SAMPLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -138,15 +141,9 @@ def ingest_notifications(
 
     this = every.filter(F.col("batch") == batch_id)
     _replace_batch(manifests.quarantine_manifest(this.select(*VERDICT_COLUMNS)), lake.quarantine, batch_id)
-    touched = broadcast_if_small(this.select("sample").distinct(), MAX_BROADCAST_SAMPLES)
-    upto = every.filter(F.col("batch") <= batch_id)
-    rebuild = upto.join(touched, upto["sample"].eqNullSafe(touched["sample"]), "left_semi")
-    reads = curated_reads(rebuild).select(*CURATED_COLUMNS)
-    write_curated(reads, lake.curated, dynamic=True)
-    catalog.register_curated(spark, table, lake.curated)
-    catalog.drop_empty_partitions(
-        spark, table, this.select(F.col("sample").alias("sample_id")).distinct(), reads
-    )
+    reads = curated_reads(this).select(*CURATED_COLUMNS).hint("rebalance", "sample_id")
+    _replace_batch(reads, lake.curated, batch_id, "sample_id")
+    catalog.register_curated(spark, table, lake.curated, by_batch=True)
 
 
 def ingest_stream(
