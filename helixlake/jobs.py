@@ -193,6 +193,13 @@ def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rejection_summary(v)
 
 
+def quarantine_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected uploads and bytes per UTC upload day, stage and rule."""
+    up = _uploads(spark, folder)
+    v = _verdicts(spark, folder).join(up.select("file_id", "size", "modified"), "file_id")
+    return reports.quarantine_by_day(v)
+
+
 def reupload_history(spark: SparkSession, folder: str) -> DataFrame:
     """Paths uploaded more than once, and whether their verdict changed."""
     up = _uploads(spark, folder)

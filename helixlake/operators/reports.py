@@ -33,6 +33,30 @@ def rejection_summary(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(ts):
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def quarantine_by_day(verdicts: DataFrame) -> DataFrame:
+    """upload_day, stage, rule, uploads, bytes over rejected uploads, for a daily quality report.
+
+    ``verdicts`` carries (valid, stage, message, size, modified) per upload; the
+    day is the UTC date of ``modified`` and the rule is the message with digits
+    as '#', as in :func:`rejection_summary`. A partial count per task precedes
+    the shuffle, so a day holding most rejects still shuffles one row per task.
+    """
+    rej = verdicts.filter(~F.col("valid")).select(
+        utc_day(F.col("modified")).alias("upload_day"),
+        "stage",
+        F.regexp_replace("message", "[0-9]+", "#").alias("rule"),
+        "size",
+    )
+    return rej.groupBy("upload_day", "stage", "rule").agg(
+        F.count(F.lit(1)).alias("uploads"), F.sum("size").cast("long").alias("bytes")
+    )
+
+
 def reupload_history(uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Paths uploaded more than once: versions, time range, current file and verdict change.
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 from collections import Counter, defaultdict
 
@@ -26,6 +27,24 @@ def test_rejection_summary(spark, data_root, folder):
     assert got == dict(want)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_quarantine_by_day(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    want = defaultdict(lambda: [0, 0])
+    for u in uploads(path):
+        valid, stage, message, _ = bf.verdict(u["path"], u["content"])
+        if not valid:
+            day = u["modified"].astimezone(dt.timezone.utc).date() if u["modified"].tzinfo else u["modified"].date()
+            key = (day, stage, re.sub("[0-9]+", "#", message))
+            want[key][0] += 1
+            want[key][1] += u["size"]
+    got = {
+        (r.upload_day, r.stage, r.rule): [r.uploads, r.bytes]
+        for r in jobs.quarantine_by_day(spark, path).collect()
+    }
+    assert got == dict(want)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sample_intake_report(spark, data_root, folder):
     path = f"{data_root}/{folder}"
