@@ -293,6 +293,11 @@ def sample_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return agg.sample_class_counts_of_totals(_file_totals(spark, folder))
 
 
+def sample_read_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads per sample and 10-base read-length band, to spot truncated runs per sample."""
+    return agg.read_length_histogram(_curated_plan(spark, folder))
+
+
 def sample_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sample summary with its GC category and run date."""
     return agg.summary_of_stats(agg.sample_stats_of_totals(_file_totals(spark, folder)), RUN_DATE)

@@ -70,6 +70,30 @@ def sample_class_counts(curated: DataFrame) -> DataFrame:
     )
 
 
+READ_LENGTH_BAND = 10
+
+
+def read_length_histogram(curated: DataFrame, width: int = READ_LENGTH_BAND) -> DataFrame:
+    """sample_id, band_start, band_end, reads: reads per sample and read-length band.
+
+    A band covers lengths band_start..band_end inclusive (width bases each);
+    a read without a length falls in a null band. The grouping keys are few,
+    so the partial aggregate on each task leaves one row per key before the
+    shuffle and a hot sample costs no more than a cold one.
+    """
+    start = (F.floor(F.col("read_length") / width) * width).cast("int")
+    return (
+        curated.groupBy("sample_id", start.alias("band_start"))
+        .agg(F.count(F.lit(1)).alias("reads"))
+        .select(
+            "sample_id",
+            "band_start",
+            (F.col("band_start") + (width - 1)).alias("band_end"),
+            "reads",
+        )
+    )
+
+
 def sample_summary(curated: DataFrame, run_date: dt.date) -> DataFrame:
     """sample_stats plus the sample's gc_category (of avg_gc) and the given run_date."""
     return summary_of_stats(sample_stats(curated), run_date)

@@ -85,3 +85,17 @@ def test_per_file_totals_equal_aggregates_over_reads(spark, data_root, folder):
     ]
     for got, want in pairs:
         assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_read_length_histogram_matches_bruteforce(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    want = Counter()
+    for r in expected_reads(path).elements():
+        start = None if r[3] is None else (r[3] // 10) * 10
+        want[(r[5], start, None if start is None else start + 9)] += 1
+    got = {
+        (r.sample_id, r.band_start, r.band_end): r.reads
+        for r in jobs.sample_read_length_histogram(spark, path).collect()
+    }
+    assert got == dict(want)
