@@ -5,7 +5,9 @@ following bytes, and so on. A part with one document is unique; a part whose
 documents have all ended holds equal texts. The runs grow eightfold from level
 to level, so even texts of a gigabyte need fewer than ten, and only documents
 that still share everything read so far go on to the next. Bytes are compared
-themselves; no digest decides equality.
+themselves; no digest decides equality. Texts meet the counts of their parts in
+merge joins at every size: those counts grow with the corpus, and Spark splits a
+hot part's rows over many tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def group_equal(docs: DataFrame, carried: dict[str, Column], work: Workspace) ->
     rows = docs.select(
         F.col("doc_id").cast("long").alias("_id"), text.alias("_text"), *(c.alias(f"_c_{n}") for n, c in carried.items())
     ).withColumn("_run", F.substring("_text", 1, FIRST_RUN))
-    shared = rows.groupBy("_run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    shared = rows.groupBy("_run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").hint("merge")
     opened = F.col("_n").isNotNull()
     level = work.store(
         rows.join(shared, "_run", "left").select(
@@ -59,7 +61,7 @@ def group_equal(docs: DataFrame, carried: dict[str, Column], work: Workspace) ->
             F.max("_id").alias("keep_id"),
             F.min("_row").alias("_next"),
             F.max(F.struct("_id", "_row")).alias("_keeper"),
-        )
+        ).hint("rebalance")
         opened = (F.col("group_size") > 1) & (F.octet_length("_run") == width)
         level = work.store(
             rows.join(parts, ["_part", "_run"]).select(
