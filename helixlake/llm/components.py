@@ -14,8 +14,8 @@ def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFr
     ``links`` has two long columns a and b. Each round points the neighbours of
     a node to the smallest among them, first the larger ones and then the smaller
     ones, which at least halves long chains; it ends when no link changes.
-    Links stay one row per node and neighbour, so a node with many links is
-    spread by Spark's skewed joins.
+    Links stay one row per node and neighbour. The minima are dealt anew before
+    they meet the links, which lets Spark split the rows of a node with many.
     """
     edges = work.store(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
@@ -24,11 +24,11 @@ def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFr
     state, number = _state(edges), 0
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")).hint("rebalance")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         tops = least.where("m < a").select("a", F.col("m").alias("b"))
         large = large.unionByName(tops).where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = large.groupBy("a").agg(F.min("b").alias("m")).hint("rebalance")
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         number += 1
         edges = work.store(

@@ -204,7 +204,10 @@ def _candidates(sets: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _confirmed(docs: DataFrame, groups: DataFrame, width: int, similarity: float) -> DataFrame:
-    """Links inside each candidate group between documents whose full sets are similar enough."""
+    """Links inside each candidate group between documents whose full sets are similar enough.
+
+    The members grow with the corpus, so they meet their texts in a merge join at every size.
+    """
     percent = round(similarity * 100)
     sizes = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
     members = (
@@ -212,7 +215,7 @@ def _confirmed(docs: DataFrame, groups: DataFrame, width: int, similarity: float
         .withColumn("pair", F.explode(_pairs_of_blocks("node", F.col("blocks"))))
         .select("node", F.xxhash64("component", "pair.x", "pair.y").alias("task"))
     )
-    texts = docs.join(members, F.col("doc_id") == F.col("node")).select("task", "doc_id", "text")
+    texts = docs.join(members.hint("merge"), F.col("doc_id") == F.col("node")).select("task", "doc_id", "text")
 
     held: dict[int, np.ndarray] = {}
 
