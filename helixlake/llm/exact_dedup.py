@@ -36,7 +36,7 @@ def group_equal(docs: DataFrame, carried: dict[str, Column], work: Workspace) ->
     rows = docs.select(
         F.col("doc_id").cast("long").alias("_id"), text.alias("_text"), *(c.alias(f"_c_{n}") for n, c in carried.items())
     ).withColumn("_run", F.substring("_text", 1, FIRST_RUN))
-    shared = rows.groupBy("_run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").hint("merge")
+    shared = rows.groupBy("_run").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").hint("rebalance").hint("merge")
     opened = F.col("_n").isNotNull()
     level = work.store(
         rows.join(shared, "_run", "left").select(

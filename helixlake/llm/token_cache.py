@@ -65,6 +65,7 @@ def count_tokens(docs: DataFrame, model: bytes, cache: str, limit: int = 4096) -
         .where(F.col("tokenizer") == version)
         .groupBy("content")
         .agg(F.max("n_tokens").alias("n_tokens"))
+        .hint("rebalance")
     )
     return (
         rows.select("doc_id", "content", F.octet_length("text").cast("long").alias("n_bytes"))
