@@ -43,9 +43,34 @@ RECORD_SCHEMA = StructType(
 BODY_SCHEMA = StructType([StructField("Records", ArrayType(RECORD_SCHEMA))])
 
 
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
+def _only_value(body: Column, kind) -> Column:
+    """The body as one JSON value of ``kind``; null when it is malformed, cut off or followed by more.
+
+    The JSON reader stops after the first value of a text. Read as the elements
+    of a list, a second value or stray text shows.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(kind), STRICT)
+    return F.when(F.size(values) == 1, values[0])
+
+
+def is_json(body: Column) -> Column:
+    """Whether the whole body is exactly one JSON value."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(StringType()), STRICT)
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
+def record_texts(body: Column) -> Column:
+    """The elements of ``Records`` as JSON text, whatever they hold; null without such a list."""
+    listed = StructType([StructField("Records", ArrayType(StringType()))])
+    return _only_value(body, listed)["Records"]
+
+
 def records(body: Column) -> Column:
     """The ``Records`` array of a body; null when the body is not JSON or has none."""
-    return F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})["Records"]
+    return _only_value(body, BODY_SCHEMA)["Records"]
 
 
 def event_time(text: Column) -> Column:

@@ -17,7 +17,8 @@ WHITE_SPACE_CLASS = (
 )
 BLANK_LINE = r"\A" + WHITE_SPACE_CLASS + r"*\z"
 LEADING_WHITE_SPACE = r"\A" + WHITE_SPACE_CLASS + r"+"
-TRAILING_WHITE_SPACE = WHITE_SPACE_CLASS + r"+\z"
+# Tried only where a run of white space begins, so a long run inside a text costs its length once.
+TRAILING_WHITE_SPACE = "(?<!" + WHITE_SPACE_CLASS + ")" + WHITE_SPACE_CLASS + r"++\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 

@@ -18,20 +18,17 @@ from helixlake.operators import aggregates as agg
 from helixlake.operators import manifests, reports
 from helixlake.operators import validation as val
 from helixlake.operators.curation import CURATED_COLUMNS, classify_reads, curated_reads
-from helixlake.operators.sizing import broadcast_if_small
 from helixlake.plans import catalog, warehouse
 from helixlake.plans.ingest import Lake, ingest, read_per_file, stage, write_curated, write_per_file
 from helixlake.plans.workspace import run_folder, table_name
 from helixlake.sources import events as ev
 from helixlake.sources import fastq, inventory, processed, tables
 from helixlake.sources.uploads import current_uploads, spread
-from helixlake.functions.fastq import gc_content as gc_content_of
 
 RUN_DATE = dt.date(2026, 7, 1)
 TIER_AS_OF = dt.date(2026, 7, 1)
 INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 HIGH_GC_ABOVE = 50.0
-MAX_BROADCAST_REJECTS = 2_000_000
 
 
 def _uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,8 +122,10 @@ def head_check_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected upload with its quarantine key, stage and reason."""
-    return manifests.quarantine_manifest(_verdicts(spark, folder))
+    """Write the quarantine table: every rejected upload with its quarantine key, stage and reason."""
+    lake = Lake(run_folder(spark, "quarantine"))
+    write_per_file(manifests.quarantine_manifest(_verdicts(spark, folder)), lake.quarantine, dynamic=False)
+    return read_per_file(spark, lake.quarantine)
 
 
 def validated_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +146,7 @@ def quarantine_relocation(spark: SparkSession, folder: str) -> DataFrame:
     write_per_file(manifests.quarantine_manifest(verdicts), lake.quarantine, dynamic=False)
     reasons = read_per_file(spark, lake.quarantine)
     rejected = up.select("file_id", "size", "content").join(
-        broadcast_if_small(reasons, MAX_BROADCAST_REJECTS), "file_id"
+        reasons, "file_id"
     )
     zone = lake.zone("quarantine_objects")
     rejected.select(

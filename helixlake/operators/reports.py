@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from helixlake.functions.events import is_created
 from helixlake.functions.paths import RAW_PREFIX, sample_part, zone
-from helixlake.operators.sizing import broadcast_if_small
+from helixlake.operators.sizing import written
 from helixlake.sources.inventory import CURRENT_OBJECTS_SQL
 
 STANDARD_IA = "STANDARD_IA"
@@ -192,27 +192,24 @@ GROUP BY bucket, split_part(key, '/', 1)
 """
 
 
-MAX_BROADCAST_DIGESTS = 5_000_000
-
-
 def duplicate_content_report(uploads: DataFrame) -> DataFrame:
     """Uploads whose non-empty bytes also appear under another (bucket, path).
 
     content_sha256, file_id, bucket, path, sample_id, paths (distinct
     (bucket, path) pairs holding those bytes). Re-uploads of one path with
-    the same bytes count as one path. Digests are computed where content is
-    scanned, so only 32-byte digests and key columns are shuffled; the list
-    of repeated digests is broadcast when its counted size allows, so a
-    digest shared by a large share of all uploads never lands in one task.
+    the same bytes count as one path. Content is read once: its digests are
+    written with the key columns, and the rest works on that narrow table.
     """
-    keyed = uploads.filter(F.col("size") > 0).select(
-        "file_id", "bucket", "path", F.sha2(F.col("content"), 256).alias("content_sha256")
+    keyed = written(
+        uploads.filter(F.col("size") > 0).select(
+            "file_id", "bucket", "path", F.sha2(F.col("content"), 256).alias("content_sha256")
+        ),
+        "digests",
     )
     per_digest = keyed.groupBy("content_sha256").agg(
         F.count_distinct("bucket", "path").alias("paths")
     ).filter(F.col("paths") > 1)
-    repeated = broadcast_if_small(per_digest, MAX_BROADCAST_DIGESTS)
-    return keyed.join(repeated, "content_sha256").select(
+    return keyed.join(per_digest, "content_sha256").select(
         "content_sha256", "file_id", "bucket", "path",
         sample_part(F.col("path")).alias("sample_id"), "paths",
     )

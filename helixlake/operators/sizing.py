@@ -1,18 +1,19 @@
-"""Size-checked broadcasting."""
+"""Narrow tables that are written before they are joined."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from helixlake.plans.workspace import run_folder
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count runs as its own small job over ``df``'s narrow plan. Above the
-    bound the frame is returned unmarked and Spark picks a shuffle join (with
-    adaptive skew handling) instead.
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a narrow table and read it back, so that Spark plans joins from its real size.
+
+    A plan's estimate for an aggregate or a filter is far too large, which would
+    shuffle the wide side of a join for a handful of keys.
     """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixlake.operators.sizing import broadcast_if_small
 
 CURATED_DDL = (
     "read_id STRING, sequence STRING, quality_scores STRING, read_length INT, "
     "gc_content DOUBLE, gc_category STRING, quality_band STRING, sample_id STRING"
 )
-MAX_BROADCAST_SAMPLES = 1_000_000
 
 
 def _quote(value: str) -> str:
@@ -47,7 +45,7 @@ def drop_empty_partitions(spark: SparkSession, table: str, samples: DataFrame, r
     partition first, so listing them is one small job, not one per
     shuffle partition.
     """
-    kept = broadcast_if_small(reads.select("sample_id").distinct(), MAX_BROADCAST_SAMPLES)
+    kept = reads.select("sample_id").distinct()
     gone = samples.select("sample_id").distinct().join(
         kept, samples["sample_id"].eqNullSafe(kept["sample_id"]), "left_anti"
     )

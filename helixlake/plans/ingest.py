@@ -28,15 +28,13 @@ from pyspark.sql import functions as F
 
 from helixlake.functions.paths import sample_id
 from helixlake.operators import manifests
-from helixlake.operators.sizing import broadcast_if_small
+from helixlake.operators.sizing import written
 from helixlake.operators.curation import CURATED_COLUMNS, curated_reads
 from helixlake.operators.validation import VERDICT_COLUMNS, staged_uploads
 from helixlake.plans import catalog
 from helixlake.sources.processed import CSV_HEADER, CSV_OPTIONS
 from helixlake.sources.uploads import current_uploads, spread
 
-MAX_BROADCAST_SAMPLES = 1_000_000
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -119,10 +117,10 @@ def write_curated(curated: DataFrame, path: str, dynamic: bool = False) -> None:
 def _touching(uploads: DataFrame, samples: DataFrame) -> DataFrame:
     """Uploads whose sample (null for an empty part) is in ``samples`` (column sample_id).
 
-    The sample list is broadcast only while its counted size is bounded.
+    The sample list is written first, so its real size decides how Spark joins it.
     """
     keyed = uploads.withColumn("_s", sample_id(F.col("path")))
-    wanted = broadcast_if_small(samples.select(F.col("sample_id").alias("_t")).distinct(), MAX_BROADCAST_SAMPLES)
+    wanted = written(samples.select(F.col("sample_id").alias("_t")).distinct(), "samples")
     return keyed.join(wanted, keyed["_s"].eqNullSafe(F.col("_t")), "left_semi").drop("_s")
 
 

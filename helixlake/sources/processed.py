@@ -29,13 +29,19 @@ READ_SCHEMA = StructType(
 )
 PROCESSED_PREFIX = "processed/genomics/"
 
+# Stands for a null field, so that an empty text stays an empty text.
+NULL_FIELD = r"\N"
+
 # Options shared by writer and reader, so that values survive a round trip:
-# quotes are doubled (not backslash-escaped) and no white space is trimmed.
+# quotes are doubled (not backslash-escaped), no white space is trimmed and
+# only LF ends a line, since a read's texts may hold a CR.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
+    "lineSep": "\n",
+    "nullValue": NULL_FIELD,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -94,7 +100,7 @@ def bad_rows(files: DataFrame) -> DataFrame:
     gc_text = csv.text_field(f, 4)
     problems = F.array(
         F.when(F.size(f) != 6, F.lit("field_count")),
-        F.when(length_text.isNotNull() & csv.as_int(length_text).isNull(), F.lit("read_length")),
+        F.when(~length_text.rlike(csv.INTEGER), F.lit("read_length")),
         F.when(gc_text.isNotNull() & csv.as_number(gc_text).isNull(), F.lit("gc_content")),
     )
     return t.select("file_id", "line_no", F.explode(F.array_compact(problems)).alias("problem"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from helixlake.functions.text import drop_byte_order_mark
+from helixlake.operators.sizing import written
 
 
 # Ship this module's UDF code by value, so executors need not have the package installed.
@@ -72,17 +73,6 @@ def with_text(uploads: DataFrame) -> DataFrame:
     ).drop("_raw")
 
 
-def current_file_ids(uploads: DataFrame) -> DataFrame:
-    """file_id of the current version of every (bucket, path).
-
-    The latest ``modified`` wins, ties to the larger file_id. Only the four
-    narrow key columns are shuffled; content is never moved for this.
-    """
-    return uploads.groupBy("bucket", "path").agg(
-        F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id")
-    ).select("file_id")
-
-
 def stale_file_ids(uploads: DataFrame) -> DataFrame:
     """file_id of every upload that a later version of its (bucket, path) replaced.
 
@@ -100,19 +90,14 @@ def stale_file_ids(uploads: DataFrame) -> DataFrame:
     ).select("file_id")
 
 
-def current_uploads(uploads: DataFrame, max_broadcast_rows: int = 20_000_000) -> DataFrame:
+def current_uploads(uploads: DataFrame) -> DataFrame:
     """Restrict uploads to current versions.
 
-    The stale ids (superseded versions) are counted; within
-    ``max_broadcast_rows`` (8 bytes a row) they are broadcast and removed
-    with an anti join where the wide content column is scanned, so content
-    never crosses the network. Beyond that bound Spark shuffles both sides
-    on file_id instead.
+    The superseded ids, a few percent of the table at 8 bytes a row, are written
+    first. Spark then knows their size and removes them where the wide content
+    column is scanned.
     """
-    stale = stale_file_ids(uploads)
-    if stale.count() <= max_broadcast_rows:
-        return uploads.join(F.broadcast(stale), "file_id", "left_anti")
-    return uploads.join(current_file_ids(uploads), "file_id", "left_semi")
+    return uploads.join(written(stale_file_ids(uploads), "superseded"), "file_id", "left_anti")
 
 
 def spread(uploads: DataFrame) -> DataFrame:

@@ -38,13 +38,12 @@ from helixlake.functions import events as evf
 from helixlake.functions.paths import sample_id
 from helixlake.operators import manifests
 from helixlake.operators.curation import CURATED_COLUMNS, curated_reads
-from helixlake.operators.sizing import broadcast_if_small
+from helixlake.operators.sizing import written
 from helixlake.operators.validation import VERDICT_COLUMNS, staged_uploads
 from helixlake.plans import catalog
 from helixlake.sources import events as ev
 
 NOTIFICATION_SCHEMA = "event_id BIGINT, received_at TIMESTAMP, body STRING"
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -88,9 +87,9 @@ def notification_stream(spark: SparkSession, queue: str, files_per_trigger: int
 
 def bad_bodies(events: DataFrame) -> DataFrame:
     """event_id, received_at, body, reason for bodies that announce nothing."""
-    recs = evf.records(F.col("body"))
+    recs = evf.record_texts(F.col("body"))
     reason = (
-        F.when(F.get_json_object(F.col("body"), "$").isNull(), F.lit("not JSON"))
+        F.when(~evf.is_json(F.col("body")), F.lit("not JSON"))
         .when(recs.isNull(), F.lit("no Records"))
         .when(F.size(recs) == 0, F.lit("empty Records"))
     )
@@ -129,7 +128,7 @@ def ingest_notifications(
     keys = announced.filter(F.col("batch") == batch_id).select("bucket", "key")
     before = announced.filter(F.col("batch") < batch_id).select("bucket", "key")
     new_keys = keys.join(before, ["bucket", "key"], "left_anti")
-    wanted = broadcast_if_small(new_keys.withColumnRenamed("key", "path"), MAX_BROADCAST_KEYS)
+    wanted = written(new_keys.withColumnRenamed("key", "path"), "announced-keys")
     versions = uploads.join(wanted, ["bucket", "path"], "left_semi")
     # All versions of a key share (bucket, path), so the newest among them is the current upload.
     newest = versions.groupBy("bucket", "path").agg(
@@ -176,6 +175,11 @@ def ingest_stream(
     )
 
 
+def stream_bad_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """event_id, received_at, body, reason of every delivered body that the stream could not use."""
+    return spark.read.parquet(StreamLake(root).bad_bodies).select("event_id", "received_at", "body", "reason")
+
+
 def stream_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """bucket, path, file_id, valid, stage, message of every upload the stream validated."""
     staged = spark.read.parquet(StreamLake(root).staged)

@@ -13,9 +13,10 @@ from helixlake.plans.workspace import run_folder, table_name
 from helixlake.sources import tables
 
 
-def expected_reads(folder):
+def expected_reads(spark, folder):
+    judged = bf.verdicts(spark, folder)
     rows = pq.read_table(f"{folder}/seq_files.parquet").to_pylist()
-    return Counter(r for up in bf.current_rows(rows) for r in bf.reads(up["path"], up["content"]))
+    return Counter(r for up in bf.current_rows(rows) if judged[up["file_id"]][0] for r in bf.reads(up["path"], up["content"]))
 
 
 def rows(df):
@@ -25,12 +26,12 @@ def rows(df):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_batch_ingest_matches_bruteforce(spark, data_root, folder):
     got = rows(jobs.ingest_batch(spark, f"{data_root}/{folder}"))
-    assert got == expected_reads(f"{data_root}/{folder}")
+    assert got == expected_reads(spark, f"{data_root}/{folder}")
 
 
 def test_sample_gc_matches_bruteforce(spark, small):
     want = {}
-    for r in expected_reads(small).elements():
+    for r in expected_reads(spark, small).elements():
         want.setdefault(r[5], []).append(r[4])
     got = {r.sample_id: (r.reads, r.avg_gc) for r in jobs.sample_gc(spark, small).collect()}
     assert set(got) == set(want)
@@ -61,7 +62,7 @@ def test_incremental_equals_batch(spark, small):
 
 def test_csv_round_trip_keeps_every_read(spark, small):
     got = Counter(tuple(r) for r in jobs.convert_to_csv(spark, small).collect())
-    want = Counter(r[:6] for r in expected_reads(small).elements())
+    want = Counter(r[:6] for r in expected_reads(spark, small).elements())
     assert got == want
 
 
@@ -91,7 +92,7 @@ def test_per_file_totals_equal_aggregates_over_reads(spark, data_root, folder):
 def test_read_length_histogram_matches_bruteforce(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     want = Counter()
-    for r in expected_reads(path).elements():
+    for r in expected_reads(spark, path).elements():
         start = None if r[3] is None else (r[3] // 10) * 10
         want[(r[5], start, None if start is None else start + 9)] += 1
     got = {

@@ -67,3 +67,18 @@ def test_csv_scan_and_bad_rows_match_python_csv(spark, data_root, folder):
     files = tables.processed_csv(spark, path)
     assert Counter(tuple(r) for r in processed_rows(files).collect()) == want_rows
     assert Counter(tuple(r) for r in bad_rows(files).collect()) == want_problems
+
+
+def test_csv_round_trip_keeps_every_text(spark, tmp_path):
+    from helixlake.plans.ingest import write_processed
+    from helixlake.sources.processed import CSV_HEADER, READ_SCHEMA, read_processed
+
+    rows = [("", "AC", 'I"', 2, 50.0, "s1"), ("a\rb", "AC", ",I", 2, 0.07, "s1"), ("c", "", "", 0, None, None), (" d ", "G", "\\", 1, 100.0, "007")]
+    write_processed(spark.createDataFrame(rows, READ_SCHEMA), str(tmp_path / "csv"))
+    assert Counter(tuple(r) for r in read_processed(spark, str(tmp_path / "csv")).select(*CSV_HEADER).collect()) == Counter(rows)
+
+
+def test_integer_beyond_32_bits_is_no_bad_row(spark):
+    content = "read_id,sequence,quality_scores,read_length,gc_content,sample_id\r\na,A,I,99999999999,1.0,s\r\nb,A,I,1.5,1.0,s\r\n"
+    files = spark.createDataFrame([(1, "processed/genomics/s/a.csv", content)], "file_id long, path string, content string")
+    assert [(r.line_no, r.problem) for r in bad_rows(files).collect()] == [(3, "read_length")]

@@ -16,9 +16,10 @@ def uploads(folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_rejection_summary(spark, data_root, folder):
     path = f"{data_root}/{folder}"
+    judged = bf.verdicts(spark, path)
     want = defaultdict(lambda: [0, 0])
     for u in uploads(path):
-        valid, stage, message, _ = bf.verdict(u["path"], u["content"])
+        valid, stage, message, _ = judged[u["file_id"]]
         if not valid:
             key = (stage, re.sub("[0-9]+", "#", message))
             want[key][0] += 1
@@ -30,9 +31,10 @@ def test_rejection_summary(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_quarantine_by_day(spark, data_root, folder):
     path = f"{data_root}/{folder}"
+    judged = bf.verdicts(spark, path)
     want = defaultdict(lambda: [0, 0])
     for u in uploads(path):
-        valid, stage, message, _ = bf.verdict(u["path"], u["content"])
+        valid, stage, message, _ = judged[u["file_id"]]
         if not valid:
             day = u["modified"].astimezone(dt.timezone.utc).date() if u["modified"].tzinfo else u["modified"].date()
             key = (day, stage, re.sub("[0-9]+", "#", message))
@@ -48,12 +50,13 @@ def test_quarantine_by_day(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sample_intake_report(spark, data_root, folder):
     path = f"{data_root}/{folder}"
+    judged = bf.verdicts(spark, path)
     rows = uploads(path)
     want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
     for u in rows:
         want[bf.sample_part(u["path"])][0] += 1
     for u in bf.current_rows(rows):
-        valid, _, _, n = bf.verdict(u["path"], u["content"])
+        valid, _, _, n = judged[u["file_id"]]
         w = want[bf.sample_part(u["path"])]
         w[1] += 1
         w[2 if valid else 3] += 1
@@ -69,6 +72,7 @@ def test_sample_intake_report(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_reupload_history(spark, data_root, folder):
     path = f"{data_root}/{folder}"
+    judged = bf.verdicts(spark, path)
     groups = defaultdict(list)
     for u in uploads(path):
         groups[(u["bucket"], u["path"])].append(u)
@@ -77,8 +81,8 @@ def test_reupload_history(spark, data_root, folder):
         if len(us) < 2:
             continue
         cur = bf.current_rows(us)[0]
-        valids = {bf.verdict(u["path"], u["content"])[0] for u in us}
-        want[key] = (len(us), cur["file_id"], bf.verdict(cur["path"], cur["content"])[0], len(valids) > 1)
+        valids = {judged[u["file_id"]][0] for u in us}
+        want[key] = (len(us), cur["file_id"], judged[cur["file_id"]][0], len(valids) > 1)
     got = {
         (r.bucket, r.path): (r.uploads, r.current_file_id, r.current_valid, r.verdict_changed)
         for r in jobs.reupload_history(spark, path).collect()

@@ -3,6 +3,7 @@ import pytest
 
 import bruteforce as bf
 from helixlake import jobs
+from helixlake.operators.validation import validate_uploads_head8k
 
 
 def uploads(folder):
@@ -12,9 +13,11 @@ def uploads(folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_head_check_disagreements(spark, data_root, folder):
     path = f"{data_root}/{folder}"
+    judged = bf.verdicts(spark, path)
+    heads = bf.verdicts(spark, path, validate_uploads_head8k)
     want = {}
     for u in uploads(path):
-        full, head = bf.verdict(u["path"], u["content"]), bf.head_verdict(u["path"], u["content"])
+        full, head = judged[u["file_id"]], heads[u["file_id"]]
         if (full[0], full[2]) != (head[0], head[2]):
             want[u["file_id"]] = (full[0], full[2], head[0], head[2])
     got = {
@@ -27,9 +30,10 @@ def test_head_check_disagreements(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_latest_file_sample_gc(spark, data_root, folder):
     path = f"{data_root}/{folder}"
+    judged = bf.verdicts(spark, path)
     newest = {}
     for u in bf.current_rows(uploads(path)):
-        if not bf.verdict(u["path"], u["content"])[0]:
+        if not judged[u["file_id"]][0]:
             continue
         s = bf.sample_part(u["path"])
         key = (u["modified"], u["path"].encode("utf-8"), u["file_id"])
@@ -48,10 +52,11 @@ def test_latest_file_sample_gc(spark, data_root, folder):
 
 
 def test_quarantine_relocation_copies_rejected_bytes(spark, small):
+    judged = bf.verdicts(spark, small)
     rejected = {
         u["file_id"]: u
         for u in uploads(small)
-        if not bf.verdict(u["path"], u["content"])[0]
+        if not judged[u["file_id"]][0]
     }
     got = jobs.quarantine_relocation(spark, small)
     rows = {r.file_id: r for r in got.collect()}

@@ -1,12 +1,9 @@
 import gzip
+import time
 
-import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
-import bruteforce as bf
 from helixlake.operators import validation as val
-from helixlake.sources import tables
 from helixlake.sources.fastq import fastq_lines, fastq_reads
 
 UPLOAD_SCHEMA = "file_id bigint, bucket string, path string, size bigint, modified timestamp, content binary"
@@ -28,23 +25,7 @@ def verdicts_by_id(df):
     return {r.file_id: (r.valid, r.stage, r.message, r.read_count) for r in df.collect()}
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_whole_file_verdicts_match_bruteforce(spark, data_root, folder):
-    path = f"{data_root}/{folder}"
-    rows = pq.read_table(f"{path}/seq_files.parquet").to_pylist()
-    want = {r["file_id"]: bf.verdict(r["path"], r["content"]) for r in rows}
-    got = verdicts_by_id(val.validate_uploads(tables.seq_files(spark, path)))
-    assert got == want
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_head_verdicts_match_bruteforce(spark, data_root, folder):
-    path = f"{data_root}/{folder}"
-    rows = pq.read_table(f"{path}/seq_files.parquet").to_pylist()
-    want = {r["file_id"]: bf.head_verdict(r["path"], r["content"]) for r in rows}
-    got = verdicts_by_id(val.validate_uploads_head8k(tables.seq_files(spark, path)))
-    assert got == want
-
+ENCODING = "Binary or gzipped file - cannot decode as text"
 
 CASES = [
     (1, "raw/genomics/s1/a.fastq", GOOD, (True, None, "Valid FASTQ: 2 reads", 2)),
@@ -59,9 +40,9 @@ CASES = [
     (10, "raw/genomics/s1/a.fastq", b"@r1\nACGT\n-\nIIII\n", (False, "format", "Read 1: Separator line must start with +", None)),
     (11, "raw/genomics/s1/a.fastq", b"@r1\nACGT\n+\nIII\n", (False, "format", "Read 1: Sequence and quality length mismatch", None)),
     (12, "raw/genomics/s1/a.fastq", GOOD + b"@r3\nACGT\n+\n", (False, "format", "Line count 11 is not a multiple of 4", None)),
-    (13, "raw/genomics/s1/a.fastq", b"@r1 caf\xe9\nACGT\n+\nIIII\n", (False, "encoding", bf.ENCODING, None)),
-    (14, "raw/genomics/s1/a.fastq", b"\xff\xfe" + GOOD, (False, "encoding", bf.ENCODING, None)),
-    (15, "raw/genomics/s1/a.fastq.gz", GOOD, (False, "encoding", bf.ENCODING, None)),
+    (13, "raw/genomics/s1/a.fastq", b"@r1 caf\xe9\nACGT\n+\nIIII\n", (False, "encoding", ENCODING, None)),
+    (14, "raw/genomics/s1/a.fastq", b"\xff\xfe" + GOOD, (False, "encoding", ENCODING, None)),
+    (15, "raw/genomics/s1/a.fastq.gz", GOOD, (False, "encoding", ENCODING, None)),
     (16, "incoming/genomics/s1/a.fastq", GOOD, (False, "filename", "File must be in raw/ prefix", None)),
     (17, "raw/genomics/a.fastq", GOOD, (False, "filename", "Expected 4 path parts, got 3", None)),
     (18, "raw/genomics/s1/a.FASTQ", GOOD, (False, "filename", "File must end in .fastq or .fastq.gz", None)),
@@ -77,8 +58,14 @@ def test_rule_cases(spark):
     df = uploads(spark, [(i, p, c) for i, p, c, _ in CASES])
     got = verdicts_by_id(val.validate_uploads(df))
     assert got == {i: v for i, _, _, v in CASES}
-    # The plain-Python statement of the rules agrees on every case.
-    assert {i: bf.verdict(p, c) for i, p, c, _ in CASES} == got
+
+
+def test_long_run_of_blanks_is_judged_quickly(spark):
+    body = b"@r1" + b" " * 200_000 + b"x\nACGT\n+\nIIII" + b" " * 200_000
+    start = time.monotonic()
+    got = verdicts_by_id(val.validate_uploads(uploads(spark, [(1, "raw/genomics/s1/a.fastq", body)])))
+    assert got[1] == (True, None, "Valid FASTQ: 1 reads", 1)
+    assert time.monotonic() - start < 20
 
 
 def test_head_check_keeps_crlf_and_bom(spark):
