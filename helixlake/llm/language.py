@@ -68,13 +68,20 @@ def _slots_of(keys: np.ndarray) -> list[np.ndarray]:
 
 
 def fit(
-    docs: DataFrame, documents_per_language: int = 2000, ngrams_per_language: int = 6000, max_languages: int = 512
+    docs: DataFrame,
+    documents_per_language: int = 2000,
+    ngrams_per_language: int = 6000,
+    max_languages: int = 512,
+    typical: float = 0.5,
 ) -> LanguageFilters:
     """Learn a profile per ``lang`` value from texts with a non-null language.
 
     About ``documents_per_language`` texts of each language are read, chosen by
-    a hash of doc_id, and the ``ngrams_per_language`` most frequent n-grams make
-    its profile. The ``max_languages`` languages with most documents take part.
+    a hash of doc_id. An n-gram is typical of a language if its share there is at
+    least ``typical`` times its largest share in any; this keeps out what stray
+    words and quotations bring in. The ``ngrams_per_language`` most frequent of
+    these make the profile. The ``max_languages`` languages with most documents
+    take part.
     """
     known = docs.where("lang is not null and text is not null")
     sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
@@ -82,10 +89,10 @@ def fit(
     if not languages:
         return LanguageFilters([], np.zeros((SLOTS, 1), np.uint64), np.zeros(0))
     scale = 1_000_003
-    share = F.create_map(
+    wanted = F.create_map(
         *(F.lit(v) for r in sizes for v in (r["lang"], -(-scale * documents_per_language // r["count"])))
     )
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < share[F.col("lang")]
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < wanted[F.col("lang")]
 
     def make():
         def count(batch: pa.RecordBatch) -> dict:
@@ -104,9 +111,13 @@ def fit(
 
     counts = map_batches(known.where(chosen).select("lang", "text"), make, "lang string, ngram long, n long")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     profile = (
         counts.groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
+        .withColumn("share", share)
+        .withColumn("most", F.max("share").over(Window.partitionBy("ngram")))
+        .where(F.col("share") >= typical * F.col("most"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= ngrams_per_language)
         .groupBy("lang")
