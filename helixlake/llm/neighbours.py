@@ -134,12 +134,18 @@ ANSWER = "query_id long, vec_id long, score double"
 
 
 def _top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Each query's k nearest of the rows, without itself; ties go to the smaller id."""
+    """Each query's k nearest of the rows, without itself; ties go to the smaller id.
+
+    A matrix product may round one vector's cosine differently from place to
+    place, so equal vectors share one product, and the score of each answer is
+    summed anew in an order that does not depend on the other rows.
+    """
     order = np.argsort(ids, kind="stable")
-    ids, rows = ids[order], rows[order]
+    ids, rows = ids[order], np.ascontiguousarray(rows[order])
+    _, one, same = np.unique(rows.view(f"V{rows.shape[1] * 8}").ravel(), return_index=True, return_inverse=True)
     out = []
     for start in range(0, len(queries), 512):
-        near = queries[start : start + 512] @ rows.T
+        near = (queries[start : start + 512] @ rows[one].T)[:, same]
         near[query_ids[start : start + 512, None] == ids[None, :]] = -np.inf
         reach = min(k, near.shape[1])
         level = -np.partition(-near, reach - 1, axis=1)[:, reach - 1 : reach]
@@ -149,7 +155,7 @@ def _top(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.n
         first = np.searchsorted(q, q)
         keep = np.arange(len(q)) - first < k
         q, r = q[keep], r[keep]
-        out.append((query_ids[start + q], ids[r], near[q, r]))
+        out.append((query_ids[start + q], ids[r], (queries[start + q] * rows[r]).sum(axis=1)))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
