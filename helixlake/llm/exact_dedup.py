@@ -94,5 +94,5 @@ def find_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, with all its columns."""
-    found = group_equal(docs, {"document": F.struct(*docs.columns)}, Workspace(spark, "drop-copies"))
+    found = group_equal(docs, {"document": F.struct("*")}, Workspace(spark, "drop-copies"))
     return found.where("kept").select("document.*")

@@ -111,8 +111,8 @@ def mix(
         .select(F.col("_source").alias("_plan_source"), "source_size", "target", "_whole", "_extra", "_cut", "_last"),
         "plan",
     )
-    again = (
-        F.when(F.col("_cut").isNull(), F.col("_extra") > 0)
+    again = (F.col("_extra") > 0) & (
+        F.when(F.col("_cut").isNull(), True)
         .when(F.col("_slice") == F.col("_cut"), F.coalesce(F.col("_order") <= F.col("_last"), F.lit(False)))
         .otherwise(F.col("_slice") < F.col("_cut"))
     )
@@ -137,6 +137,6 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns."""
-    chosen = mix(docs, Workspace(spark, "mix-stage"), carried={"document": F.struct(*docs.columns)})
+    chosen = mix(docs, Workspace(spark, "mix-stage"), carried={"document": F.struct("*")})
     copies = F.explode(F.array_repeat("document", F.col("copies").cast("int")))
     return chosen.where("copies > 0").select(copies.alias("document")).select("document.*")

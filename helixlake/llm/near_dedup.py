@@ -280,4 +280,4 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """One document of each near-duplicate group, with all its columns."""
     found = near_duplicates(docs, Workspace(spark, "drop-near-duplicates"))
     dropped = found.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
