@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixlake.llm.batches import documents, map_batches
+from helixlake.llm.batches import Workspace, documents, map_batches
 from helixlake.sources.tables import read_table
 
 TOKEN = re.compile(r"[^\W\d_]+")
@@ -168,7 +168,8 @@ def fit(
     """Learn a model from documents with a 0/1 ``toxic`` label; rows without a label or text are ignored.
 
     At most about ``max_examples`` labelled documents are read, chosen by a
-    hash of doc_id. The Dirichlet prior weighs ``prior_share`` of the counts
+    hash of doc_id; that bounds the ids broadcast to find them, so the corpus
+    is scanned once and never shuffled. The Dirichlet prior weighs ``prior_share`` of the counts
     themselves. Tokens enter the model when their log-odds are at least
     ``min_odds`` and ``significance`` standard deviations above zero, the most
     significant ``max_tokens`` of them. Without a toxic or a clean example every
@@ -178,7 +179,10 @@ def fit(
     rows = known.count()
     if rows > max_examples:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(1_000_003 * max_examples / rows))
-    examples = docs.where("text is not null").select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    examples = Workspace(docs.sparkSession, "toxicity").store(
+        docs.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic"),
+        "examples",
+    )
     words = F.sum(F.regexp_count("text", F.lit(r"\p{L}+")))
     totals = examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic")), words).first()
     toxic, clean, tokens = (int(v or 0) for v in totals)
