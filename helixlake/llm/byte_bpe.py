@@ -27,7 +27,7 @@ from helixlake.llm.batches import documents, map_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LONG_TEXT = 1 << 20
-BLOCK = 1 << 18
+BLOCK = 1 << 15
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,7 +42,7 @@ class MergeReplay:
     Words are spelled as UTF-8; a word that is itself a token is that one token.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 1_000_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, max_words: int = 300_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = regex.compile(pattern)
@@ -176,7 +176,7 @@ class MergeReplay:
         start = 0
         while start < len(texts):
             end, size = start, 0
-            while end < len(texts) and (end == start or size + len(texts[end]) <= 4 * LONG_TEXT):
+            while end < len(texts) and (end == start or size + len(texts[end]) <= LONG_TEXT):
                 size += len(texts[end])
                 end += 1
             if end - start == 1:

@@ -30,8 +30,8 @@ from helixlake.llm.components import connected_components
 COORDINATES = 24
 MATCHES = 8
 LIST_BLOCK = 2_000
-GROUP_BLOCK = 4_000_000
-TEXT_BLOCK = 1 << 22
+GROUP_BLOCK = 1_000_000
+TEXT_BLOCK = 1 << 18
 
 _random = np.random.default_rng(20240607)
 _BYTES = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -59,21 +59,30 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: bytes, held: dict[int, np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each word, with A-Z in lower case; a long text is taken in blocks that end at a space."""
-    found, start = [], 0
-    while start < len(text):
-        end = min(start + TEXT_BLOCK, len(text))
-        while end < len(text) and not _SPACE[text[end]]:
-            end += 1
-        data = np.frombuffer(text, np.uint8, end - start, start)
-        start = end
+    """A 64-bit hash of each word, with A-Z in lower case.
+
+    A long text is taken in blocks; the hash of a word that runs over the end of
+    one is put together from its parts.
+    """
+    found: list[np.ndarray] = []
+    part = 0
+    for start in range(0, len(text), TEXT_BLOCK):
+        data = np.frombuffer(text, np.uint8, min(TEXT_BLOCK, len(text) - start), start)
         space = np.concatenate([[True], _SPACE[data], [True]])
         edges = np.flatnonzero(space[1:] != space[:-1])
         first, last = edges[::2], edges[1::2]
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTES[data] * _powers(_BASE, len(data), held), out=sums[1:])
-        found.append(_mixed((sums[last] - sums[first]) * _powers(_BASE_INVERSE, len(data) + 1, held)[first]))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        hashes = (sums[last] - sums[first]) * _powers(_BASE_INVERSE, len(data) + 1, held)[first]
+        if part and len(first) and first[0] == 0:
+            hashes[:1] = found[-1][-1:] + hashes[:1] * np.array([pow(_BASE, part, 1 << 64)], np.uint64)
+            found[-1] = found[-1][:-1]
+        else:
+            part = 0
+        runs_on = len(last) and last[-1] == len(data)
+        part = int(last[-1] - first[-1]) + (part if len(first) == 1 else 0) if runs_on else 0
+        found.append(hashes)
+    return _mixed(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
 def shingles(text: str | None, width: int, held: dict[int, np.ndarray]) -> np.ndarray:
