@@ -18,8 +18,9 @@ from helixlake.operators import aggregates as agg
 from helixlake.operators import manifests, reports
 from helixlake.operators import validation as val
 from helixlake.operators.curation import CURATED_COLUMNS, classify_reads, curated_reads
+from helixlake.operators.sizing import written
 from helixlake.plans import catalog, warehouse
-from helixlake.plans.ingest import Lake, ingest, read_per_file, stage, write_curated, write_per_file
+from helixlake.plans.ingest import Lake, ingest, stage, write_curated
 from helixlake.plans.workspace import run_folder, table_name
 from helixlake.sources import events as ev
 from helixlake.sources import fastq, inventory, processed, tables
@@ -43,7 +44,7 @@ def _staged_current(spark: SparkSession, folder: str) -> DataFrame:
     the lineage back to the raw bytes.
     """
     lake = Lake(run_folder(spark, "stage"))
-    return stage(spark, current_uploads(_uploads(spark, folder)), lake)
+    return stage(spark, current_uploads(spread(_uploads(spark, folder))), lake)
 
 
 def _curated_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,7 @@ def _current_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     plan, so no read is materialised for these per-file reports.
     """
     path = Lake(run_folder(spark, "current_verdicts")).verdicts
-    staged = val.staged_uploads(spread(current_uploads(_uploads(spark, folder)))).drop("records")
+    staged = val.staged_uploads(current_uploads(spread(_uploads(spark, folder)))).drop("records")
     staged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -71,15 +72,15 @@ def _file_totals(spark: SparkSession, folder: str) -> DataFrame:
     content and a write of one row per file.
     """
     path = Lake(run_folder(spark, "file_totals")).zone("file_totals")
-    staged = val.staged_uploads(spread(current_uploads(_uploads(spark, folder))))
+    staged = val.staged_uploads(current_uploads(spread(_uploads(spark, folder))))
     agg.file_read_totals(staged).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts of every upload (re-uploads included), written once and read back."""
+    """Verdicts (with size and modified) of every upload, re-uploads included, written once and read back."""
     path = Lake(run_folder(spark, "verdicts")).verdicts
-    val.validate_uploads(spread(_uploads(spark, folder))).write.mode("errorifexists").parquet(path)
+    val.staged_uploads(spread(_uploads(spark, folder))).drop("records").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -103,12 +104,11 @@ def content_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every upload; write verdicts, the quarantine table and the tag manifest."""
     lake = Lake(run_folder(spark, "validate"))
-    staged = val.staged_uploads(_uploads(spark, folder)).drop("records")
-    write_per_file(staged.select(*val.VERDICT_COLUMNS, "size"), lake.verdicts, dynamic=False)
-    verdicts = read_per_file(spark, lake.verdicts)
-    write_per_file(manifests.quarantine_manifest(verdicts), lake.quarantine, dynamic=False)
-    write_per_file(manifests.validated_manifest(verdicts), lake.validated, dynamic=False)
-    return verdicts.select(*val.VERDICT_COLUMNS)
+    val.validate_uploads(spread(_uploads(spark, folder))).write.mode("errorifexists").parquet(lake.verdicts)
+    verdicts = spark.read.parquet(lake.verdicts)
+    manifests.quarantine_manifest(verdicts).write.mode("errorifexists").parquet(lake.quarantine)
+    manifests.validated_manifest(verdicts).write.mode("errorifexists").parquet(lake.validated)
+    return verdicts
 
 
 def validate_uploads_head8k(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,14 +118,15 @@ def validate_uploads_head8k(spark: SparkSession, folder: str) -> DataFrame:
 
 def head_check_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Uploads judged differently by whole-file and first-8-KB validation."""
-    return val.head_check_disagreements(_uploads(spark, folder))
+    both = written(val.both_verdicts(spread(_uploads(spark, folder))), "both-verdicts")
+    return val.head_check_disagreements(both)
 
 
 def quarantine_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table: every rejected upload with its quarantine key, stage and reason."""
     lake = Lake(run_folder(spark, "quarantine"))
-    write_per_file(manifests.quarantine_manifest(_verdicts(spark, folder)), lake.quarantine, dynamic=False)
-    return read_per_file(spark, lake.quarantine)
+    manifests.quarantine_manifest(_verdicts(spark, folder)).write.mode("errorifexists").parquet(lake.quarantine)
+    return spark.read.parquet(lake.quarantine)
 
 
 def validated_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,18 +142,13 @@ def quarantine_relocation(spark: SparkSession, folder: str) -> DataFrame:
     back: file_id, bucket, quarantine_key, size, stage, reason.
     """
     lake = Lake(run_folder(spark, "relocate"))
-    up = _uploads(spark, folder)
-    verdicts = _verdicts(spark, folder)
-    write_per_file(manifests.quarantine_manifest(verdicts), lake.quarantine, dynamic=False)
-    reasons = read_per_file(spark, lake.quarantine)
-    rejected = up.select("file_id", "size", "content").join(
-        reasons, "file_id"
-    )
+    judged = lake.staging()
+    val.rejected_content(spread(_uploads(spark, folder))).write.mode("errorifexists").parquet(judged)
+    verdicts = spark.read.parquet(judged)
+    manifests.quarantine_manifest(verdicts).write.mode("errorifexists").parquet(lake.quarantine)
     zone = lake.zone("quarantine_objects")
-    rejected.select(
-        "file_id", "bucket", "quarantine_key", "size", "stage", "reason", "content"
-    ).write.mode("errorifexists").parquet(zone)
-    return spark.read.parquet(zone).drop("content")
+    manifests.quarantine_manifest(verdicts, "size", "content").drop("path").write.mode("errorifexists").parquet(zone)
+    return spark.read.parquet(zone).select("file_id", "bucket", "quarantine_key", "size", "stage", "reason")
 
 
 def fastq_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,22 +183,17 @@ def zone_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected uploads and bytes by stage and rule."""
-    up = _uploads(spark, folder)
-    v = _verdicts(spark, folder).join(up.select("file_id", "size"), "file_id")
-    return reports.rejection_summary(v)
+    return reports.rejection_summary(_verdicts(spark, folder))
 
 
 def quarantine_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected uploads and bytes per UTC upload day, stage and rule."""
-    up = _uploads(spark, folder)
-    v = _verdicts(spark, folder).join(up.select("file_id", "size", "modified"), "file_id")
-    return reports.quarantine_by_day(v)
+    return reports.quarantine_by_day(_verdicts(spark, folder))
 
 
 def reupload_history(spark: SparkSession, folder: str) -> DataFrame:
     """Paths uploaded more than once, and whether their verdict changed."""
-    up = _uploads(spark, folder)
-    return reports.reupload_history(up, _verdicts(spark, folder))
+    return reports.reupload_history(_verdicts(spark, folder))
 
 
 def duplicate_content_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,21 +15,14 @@ CURATED_COLUMNS = READ_COLUMNS + ["gc_category", "quality_band"]
 def classify_reads(reads: DataFrame) -> DataFrame:
     """Add gc_category and quality_band; a null metric falls to 'HIGH' and 'LONG'."""
     return reads.select(
-        *READ_COLUMNS,
+        "*",
         classify.gc_category(F.col("gc_content")).alias("gc_category"),
         classify.quality_band(F.col("read_length")).alias("quality_band"),
     )
 
 
-def cast_metrics(reads: DataFrame) -> DataFrame:
-    """Type read_length as int and gc_content as double; unreadable text becomes null."""
-    return reads.withColumn("read_length", F.col("read_length").try_cast("int")).withColumn(
-        "gc_content", F.col("gc_content").try_cast("double")
-    )
-
-
-def curated_reads(staged: DataFrame) -> DataFrame:
-    """Curated rows from staged files (path, records): valid files only.
+def file_reads(staged: DataFrame) -> DataFrame:
+    """Curated rows with the file_id and read_no that each comes from: valid files only.
 
     Staged records are null for rejected files, so exploding them keeps the
     reads of valid files without a filter. That matters for lazy plans: a
@@ -38,4 +31,9 @@ def curated_reads(staged: DataFrame) -> DataFrame:
     sample_id is null when the path's sample part is empty.
     """
     recs = staged.select("file_id", "path", F.inline("records"))
-    return classify_reads(reads_of_records(recs, sample=sample_id)).select(*CURATED_COLUMNS)
+    return classify_reads(reads_of_records(recs, sample=sample_id))
+
+
+def curated_reads(staged: DataFrame) -> DataFrame:
+    """Curated rows (:data:`CURATED_COLUMNS`) of the valid files in ``staged`` (file_id, path, records)."""
+    return file_reads(staged).select(*CURATED_COLUMNS)

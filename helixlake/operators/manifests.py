@@ -12,8 +12,8 @@ CONVERTED = "Converted %d reads to CSV"
 NO_READS = "No reads parsed from file"
 
 
-def quarantine_manifest(verdicts: DataFrame) -> DataFrame:
-    """file_id, bucket, path, quarantine_key, stage, reason for every rejected upload."""
+def quarantine_manifest(verdicts: DataFrame, *more: str) -> DataFrame:
+    """file_id, bucket, path, quarantine_key, stage, reason and the columns ``more`` of every rejected upload."""
     return verdicts.filter(~F.col("valid")).select(
         "file_id",
         "bucket",
@@ -21,6 +21,7 @@ def quarantine_manifest(verdicts: DataFrame) -> DataFrame:
         quarantine_key(F.col("path")).alias("quarantine_key"),
         "stage",
         F.col("message").alias("reason"),
+        *more,
     )
 
 

@@ -57,16 +57,12 @@ def quarantine_by_day(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def reupload_history(uploads: DataFrame, verdicts: DataFrame) -> DataFrame:
+def reupload_history(verdicts: DataFrame) -> DataFrame:
     """Paths uploaded more than once: versions, time range, current file and verdict change.
 
-    ``verdicts`` has one row per upload (file_id, valid). Both inputs are
-    narrow here; the join is on the unique file_id.
+    ``verdicts`` has one row per upload (file_id, bucket, path, modified, valid).
     """
-    v = uploads.select("file_id", "bucket", "path", "modified").join(
-        verdicts.select("file_id", "valid"), "file_id"
-    )
-    g = v.groupBy("bucket", "path").agg(
+    g = verdicts.groupBy("bucket", "path").agg(
         F.count(F.lit(1)).alias("uploads"),
         F.min("modified").alias("first_modified"),
         F.max("modified").alias("last_modified"),

@@ -117,24 +117,46 @@ def content_verdicts(uploads: DataFrame) -> DataFrame:
     )
 
 
-def head_check_disagreements(uploads: DataFrame) -> DataFrame:
-    """Uploads judged differently by whole-file and first-8-KB validation.
+def both_verdicts(uploads: DataFrame, head_bytes: int = HEAD_BYTES) -> DataFrame:
+    """file_id, path, full_valid, full_message, head_valid, head_message from one reading of the content.
 
-    Both verdicts come from the same rows; the join is on the unique file_id.
+    The full verdict is that of :func:`validate_uploads`, the head verdict that of
+    :func:`validate_uploads_head8k`.
     """
-    full = validate_uploads(uploads).select(
-        "file_id", "path", F.col("valid").alias("full_valid"), F.col("message").alias("full_message")
+    head = F.substring(F.col("content"), 1, head_bytes)
+    t = with_lines(_content_for_checks(uploads.select("file_id", "path", "content", head.alias("head"))))
+    ok = decodable(F.col("head"))
+    t = t.select(
+        "file_id", "path", "decodable", "lines", ok.alias("head_ok"),
+        F.when(ok, kept_lines(F.col("head").cast("string"), drop_carriage_return=False)).alias("head_lines"),
     )
-    head = validate_uploads_head8k(uploads).select(
-        "file_id", F.col("valid").alias("head_valid"), F.col("message").alias("head_message")
+    full = _judge(F.col("path"), F.col("decodable"), F.col("lines"))
+    short = _judge(F.col("path"), F.col("head_ok"), F.col("head_lines"))
+    return t.select(
+        "file_id", "path",
+        full[0].alias("full_valid"), full[2].alias("full_message"),
+        short[0].alias("head_valid"), short[2].alias("head_message"),
     )
-    j = full.join(head, "file_id")
-    return j.filter(
+
+
+def head_check_disagreements(both: DataFrame) -> DataFrame:
+    """The rows of written :func:`both_verdicts` whose two verdicts differ in valid or message."""
+    return both.filter(
         ~F.col("full_valid").eqNullSafe(F.col("head_valid"))
         | ~F.col("full_message").eqNullSafe(F.col("head_message"))
     )
 
 
+def rejected_content(uploads: DataFrame) -> DataFrame:
+    """Verdict and size of every upload, with the stored bytes of the rejected ones (null for the others)."""
+    t = uploads.select("file_id", "bucket", "path", "size", "content", F.col("content").alias("stored"))
+    t = with_lines(_content_for_checks(t))
+    judged = t.select(
+        "file_id", "bucket", "path", "size", "stored", *_judge(F.col("path"), F.col("decodable"), F.col("lines"))
+    )
+    return judged.withColumn("content", F.when(~F.col("valid"), F.col("stored"))).drop("stored")
+
+
 def staged_uploads(uploads: DataFrame) -> DataFrame:
     """Verdict and records of every upload from one decoding of its content.
 

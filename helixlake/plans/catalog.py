@@ -7,10 +7,14 @@ is registered; ``register_curated`` makes every partition on disk visible.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixlake.plans.workspace import table_name
 
+PARTITIONS_PER_STATEMENT = 500
 CURATED_DDL = (
     "read_id STRING, sequence STRING, quality_scores STRING, read_length INT, "
     "gc_content DOUBLE, gc_category STRING, quality_band STRING, sample_id STRING"
@@ -21,47 +25,66 @@ def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_curated(spark: SparkSession, table: str, path: str, by_batch: bool = False) -> None:
-    """Create ``table`` over the curated folder if needed and register all its partitions.
-
-    With ``by_batch`` the folder has a second partition level, ``batch``,
-    under each sample (the layout the streaming ingest appends to).
-    """
-    ddl, parts = (CURATED_DDL + ", batch BIGINT", "sample_id, batch") if by_batch else (CURATED_DDL, "sample_id")
+def register_curated(spark: SparkSession, table: str, path: str) -> None:
+    """Create ``table`` over the curated folder if needed and bring its partitions in line with the folder."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet "
-        f"PARTITIONED BY ({parts}) LOCATION {_quote(path)}"
+        f"CREATE TABLE IF NOT EXISTS {table} ({CURATED_DDL}) USING parquet "
+        f"PARTITIONED BY (sample_id) LOCATION {_quote(path)}"
     )
-    spark.catalog.recoverPartitions(table)
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
     spark.catalog.refreshTable(table)
 
 
-def drop_empty_partitions(spark: SparkSession, table: str, samples: DataFrame, reads: DataFrame) -> None:
-    """Empty the partitions of ``samples`` that have no row in ``reads``.
+def _partition(column: str, value: str | None) -> str:
+    return f"{column} = {_quote('__HIVE_DEFAULT_PARTITION__' if value is None else value)}"
+
 
-    Each such partition is overwritten with no rows through the table, which
-    removes its files and its catalog entry. Only the sample ids come to the
-    driver, streamed rather than collected; they are folded into one
-    partition first, so listing them is one small job, not one per
-    shuffle partition.
+def register_stream(
+    spark: SparkSession, table: str, curated: str, superseded: str, batch_id: int, samples: DataFrame
+) -> None:
+    """Register the partitions that batch ``batch_id`` of a stream wrote; ``table`` is a view of the current reads.
+
+    The files stand in ``<table>_files``, one partition per batch and sample, and the
+    ids of replaced uploads in ``<table>_superseded``. Only the batch's own
+    partitions are added, many to a statement; their names are all that comes to the driver.
     """
-    kept = reads.select("sample_id").distinct()
-    gone = samples.select("sample_id").distinct().join(
-        kept, samples["sample_id"].eqNullSafe(kept["sample_id"]), "left_anti"
+    files, replaced = f"{table}_files", f"{table}_superseded"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {files} (file_id BIGINT, read_no BIGINT, {CURATED_DDL}, batch BIGINT) "
+        f"USING parquet PARTITIONED BY (batch, sample_id) LOCATION {_quote(curated)}"
+    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {replaced} (file_id BIGINT) USING parquet LOCATION {_quote(superseded)}")
+    columns = ", ".join(c.split()[0] for c in CURATED_DDL.split(", "))
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {table} AS SELECT file_id, read_no, {columns} FROM {files} "
+        f"LEFT ANTI JOIN {replaced} USING (file_id)"
     )
-    ids = (r.sample_id for r in gone.coalesce(1).toLocalIterator())
-    empty = ", ".join(
-        f"CAST(NULL AS {c.split()[1]}) AS {c.split()[0]}"
-        for c in CURATED_DDL.split(", ")
-        if not c.startswith("sample_id")
+    names = samples.toLocalIterator()
+    while some := list(itertools.islice(names, PARTITIONS_PER_STATEMENT)):
+        specs = " ".join(f"PARTITION (batch = {batch_id}, {_partition('sample_id', name)})" for (name,) in some)
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {specs}")
+    spark.catalog.refreshTable(files)
+    spark.catalog.refreshTable(replaced)
+
+
+def empty_partitions(spark: SparkSession, path: str, source: str, column: str, values: DataFrame) -> None:
+    """Remove the files of the partitions named in ``values`` from the folder ``path``.
+
+    Each is overwritten with no rows, through a table that exists only for this call.
+    Only samples that lost their last valid read come here, and only their names
+    come to the driver.
+    """
+    table = table_name("emptied")
+    spark.sql(
+        f"CREATE TABLE {table} (read_id STRING, {column} STRING) USING {source} "
+        f"PARTITIONED BY ({column}) LOCATION {_quote(path)}"
     )
-    for s in ids:
-        value = "__HIVE_DEFAULT_PARTITION__" if s is None else s
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (sample_id = {_quote(value)}) "
-            f"SELECT {empty} WHERE false"
-        )
-    spark.catalog.refreshTable(table)
+    for (value,) in values.coalesce(1).toLocalIterator():
+        partition = f"PARTITION ({_partition(column, value)})"
+        # Spark removes the folder itself only of a partition that the table knows.
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition}")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} {partition} SELECT CAST(NULL AS STRING) WHERE false")
+    spark.sql(f"DROP TABLE {table}")
 
 
 def partition_rows(spark: SparkSession, table: str) -> DataFrame:

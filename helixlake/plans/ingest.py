@@ -12,10 +12,11 @@ Layout under a lake ``root``:
 - ``curated/sample_id=<s>/``: Snappy Parquet, registered in the catalog.
 
 A full run overwrites every output, so running it twice gives the same
-tables. With ``samples`` the run rebuilds only those samples: their CSV and
-curated partitions are replaced (dynamic partition overwrite) and a sample
-left without valid reads loses its curated partition; all other partitions
-stay as they are.
+tables. With ``samples`` the run rebuilds only those samples: their verdicts,
+outcomes, CSV and curated partitions are replaced (dynamic partition
+overwrite) and a sample left without valid reads loses its CSV and curated
+partitions; those of all other samples stay as they are. The quarantine and
+tag tables, a narrow row per upload, are derived anew from all verdicts.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ class Lake:
 def stage(spark: SparkSession, uploads: DataFrame, lake: Lake) -> DataFrame:
     """Write verdicts and records of ``uploads`` once and read them back."""
     path = lake.staging()
-    staged_uploads(spread(uploads)).write.mode("errorifexists").parquet(path)
+    staged_uploads(uploads).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -124,20 +125,21 @@ def _touching(uploads: DataFrame, samples: DataFrame) -> DataFrame:
     return keyed.join(wanted, keyed["_s"].eqNullSafe(F.col("_t")), "left_semi").drop("_s")
 
 
-def write_per_file(df: DataFrame, path: str, dynamic: bool) -> None:
-    """Write a per-upload table partitioned by sample, so incremental runs replace only theirs."""
+def write_per_file(df: DataFrame, path: str, dynamic: bool) -> DataFrame:
+    """Write a per-upload table partitioned by sample and read the whole table back.
+
+    Incremental runs replace only their samples. The rows of a sample are brought
+    together first, which keeps its files few.
+    """
     (
         df.withColumn("sample", sample_id(F.col("path")))
+        .hint("rebalance", "sample")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy("sample")
         .parquet(path)
     )
-
-
-def read_per_file(spark: SparkSession, path: str) -> DataFrame:
-    """A per-upload table without its partition column."""
-    return spark.read.parquet(path).drop("sample")
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def ingest(
@@ -155,22 +157,34 @@ def ingest(
     ``table`` names the catalog table registered over the curated folder.
     """
     lake = Lake(root)
-    current = current_uploads(uploads)
-    if samples is not None:
+    current = current_uploads(spread(uploads))
+    incremental = samples is not None
+    if incremental:
         current = _touching(current, samples)
     staged = stage(spark, current, lake)
-    verdicts = staged.select(*VERDICT_COLUMNS)
-    incremental = samples is not None
-    write_per_file(verdicts, lake.verdicts, incremental)
-    write_per_file(manifests.quarantine_manifest(verdicts), lake.quarantine, incremental)
-    write_per_file(manifests.validated_manifest(verdicts), lake.validated, incremental)
+    verdicts = write_per_file(staged.select(*VERDICT_COLUMNS), lake.verdicts, incremental)
+    manifests.quarantine_manifest(verdicts).write.mode("overwrite").parquet(lake.quarantine)
+    manifests.validated_manifest(verdicts).write.mode("overwrite").parquet(lake.validated)
     reads = curated_reads(staged)
     if write_csv:
         write_processed(reads, lake.processed, dynamic=incremental)
     write_curated(reads, lake.curated, dynamic=incremental)
+    if incremental:
+        _clear_emptied(spark, staged, lake, write_csv)
     if table:
         catalog.register_curated(spark, table, lake.curated)
-        if incremental:
-            catalog.drop_empty_partitions(spark, table, samples, reads)
-    write_per_file(manifests.outcomes(verdicts), lake.outcomes, incremental)
-    return read_per_file(spark, lake.outcomes)
+    return write_per_file(manifests.outcomes(staged.select(*VERDICT_COLUMNS)), lake.outcomes, incremental)
+
+
+def _clear_emptied(spark: SparkSession, staged: DataFrame, lake: Lake, write_csv: bool) -> None:
+    """Remove the partitions of rebuilt samples that have no valid read left."""
+    emptied = written(
+        staged.groupBy(sample_id(F.col("path")).alias("sample"))
+        .agg(F.coalesce(F.max("read_count"), F.lit(0)).alias("reads"))
+        .filter("reads = 0")
+        .select("sample"),
+        "emptied-samples",
+    )
+    catalog.empty_partitions(spark, lake.curated, "parquet", "sample_id", emptied)
+    if write_csv:
+        catalog.empty_partitions(spark, lake.processed, "csv", "sample", emptied)

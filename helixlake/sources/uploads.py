@@ -101,13 +101,14 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def spread(uploads: DataFrame) -> DataFrame:
-    """Spread uploads over all cores when the scan yields fewer tasks than that.
+    """Spread a table of uploads over all cores when its scan yields fewer tasks than that.
 
     Decoding and judging content is CPU-bound per file. A table stored in a
     few large row groups scans in a few tasks only, so its rows are shuffled
     round-robin to one partition per core first. A large table already scans
     in more tasks than there are cores and is returned unchanged, so its
-    content never crosses the network for this.
+    content never crosses the network for this. Takes the table itself,
+    before any join: counting the tasks of a plain scan runs nothing.
     """
     cores = uploads.sparkSession.sparkContext.defaultParallelism
     if uploads.rdd.getNumPartitions() >= cores:

@@ -6,24 +6,22 @@ The store's arrival notifications land as Parquet files in a queue folder
 
 1. parses the bodies and keeps created raw FASTQ keys (``arrival_keys``);
    bodies that carry no record are written to ``bad_bodies``;
-2. records the batch's keys in ``announced`` and keeps only keys no earlier
-   batch announced, so redelivered, repeated and late notices do no work;
-3. validates the current upload of each new key once, writing verdict and
-   records to ``staged`` (partitioned by sample and batch) and rejected
-   uploads to ``quarantine``;
-4. writes the reads of the uploads it validated into the curated table,
-   under ``sample_id=<s>/batch=<b>`` of each sample it touched.
-
-Every write of batch ``b`` replaces exactly the ``batch=b`` partitions, so a
-batch replayed after a failure or a restart rewrites the same files and the
-final tables do not change. The checkpoint records which queue files each
-batch read.
-
-A sample's reads in the stream only ever grow: each announced key is
-validated once, against the current version of its upload, and never again.
-So a batch rewrites only the leaves it adds, and its cost follows the new
-data, not the size of the samples it touches; a hot sample that appears in
-every batch is never rewritten as a whole.
+2. finds the current upload of each key on narrow columns and records it in
+   ``versions``. A key whose object has not arrived yet is looked up again in
+   the next batch;
+3. validates the uploads that no earlier batch saw, writing verdict and
+   records to ``staged`` and rejected uploads to ``quarantine``;
+4. writes their reads to the curated files, and the ids of the uploads that
+   they replace to ``superseded``.
+
+The curated table is a view of the curated files without the reads of
+superseded uploads, so a re-upload replaces its older version and no earlier
+file is rewritten: a batch costs what it adds, however large its samples are.
+
+Batch ``b`` writes only the folders ``batch=b`` (and ids to ``superseded``,
+where repeats change nothing), so a batch replayed after a failure leaves the
+same tables. The lake root and the checkpoint belong together: start both anew
+or neither.
 """
 
 from __future__ import annotations
@@ -37,13 +35,14 @@ from pyspark.sql.streaming import StreamingQuery
 from helixlake.functions import events as evf
 from helixlake.functions.paths import sample_id
 from helixlake.operators import manifests
-from helixlake.operators.curation import CURATED_COLUMNS, curated_reads
+from helixlake.operators.curation import file_reads
 from helixlake.operators.sizing import written
 from helixlake.operators.validation import VERDICT_COLUMNS, staged_uploads
 from helixlake.plans import catalog
 from helixlake.sources import events as ev
 
 NOTIFICATION_SCHEMA = "event_id BIGINT, received_at TIMESTAMP, body STRING"
+VERSION_SCHEMA = "bucket STRING, path STRING, file_id BIGINT"
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,12 @@ class StreamLake:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def announced(self) -> str:
-        return self.zone("announced")
+    def versions(self) -> str:
+        return self.zone("versions")
+
+    @property
+    def superseded(self) -> str:
+        return self.zone("superseded")
 
     @property
     def staged(self) -> str:
@@ -76,13 +79,15 @@ class StreamLake:
         return self.zone("curated")
 
 
-def notification_stream(spark: SparkSession, queue: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of notification rows from the Parquet files landing under ``queue``."""
-    return (
-        spark.readStream.schema(NOTIFICATION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(queue)
-    )
+def notification_stream(spark: SparkSession, queue: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of notification rows from the Parquet files landing under ``queue``.
+
+    A micro-batch takes every waiting file unless ``files_per_trigger`` is given.
+    """
+    files = spark.readStream.schema(NOTIFICATION_SCHEMA)
+    if files_per_trigger:
+        files = files.option("maxFilesPerTrigger", files_per_trigger)
+    return files.parquet(queue)
 
 
 def bad_bodies(events: DataFrame) -> DataFrame:
@@ -98,20 +103,42 @@ def bad_bodies(events: DataFrame) -> DataFrame:
     )
 
 
-def _replace_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> DataFrame:
-    """Replace the ``batch=batch_id`` partitions of the table at ``path``; return the whole table.
+def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> DataFrame:
+    """Write the ``batch=batch_id`` folder of the table at ``path`` and read it back."""
+    folder = f"{path}/batch={batch_id}"
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _resolve(spark: SparkSession, keys: DataFrame, batch_id: int, uploads: DataFrame, lake: StreamLake) -> DataFrame:
+    """bucket, path, file_id: the current upload of each key, null while there is none.
 
-    The table is read back with the written schema, so an empty batch (no
-    partition folder yet) still reads as an empty table.
+    Keys that the last batch found without an upload are looked up again.
     """
-    out = df.withColumn("batch", F.lit(batch_id).cast("long"))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "batch")
-        .parquet(path)
+    wanted = keys.select("bucket", F.col("key").alias("path"))
+    if batch_id > 0:
+        last = spark.read.schema(VERSION_SCHEMA).parquet(f"{lake.versions}/batch={batch_id - 1}")
+        wanted = wanted.unionByName(last.filter(F.col("file_id").isNull()).select("bucket", "path"))
+    wanted = written(wanted.distinct(), "announced-keys")
+    newest = (
+        uploads.select("file_id", "bucket", "path", "modified")
+        .join(wanted, ["bucket", "path"], "left_semi")
+        .groupBy("bucket", "path")
+        .agg(F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id"))
+    )
+    return _write_batch(wanted.join(newest, ["bucket", "path"], "left"), lake.versions, batch_id)
+
+
+def _content_of(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The uploads named in ``wanted``.
+
+    The range of their ids reaches the scan, so that a table in order of arrival
+    is read only where the new uploads are.
+    """
+    first, last = wanted.agg(F.min("file_id"), F.max("file_id")).first()
+    return uploads.filter(F.col("file_id").between(first, last)).join(
+        wanted, ["file_id", "bucket", "path"], "left_semi"
     )
-    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def ingest_notifications(
@@ -123,26 +150,24 @@ def ingest_notifications(
     table: str,
 ) -> None:
     """Process one micro-batch of notifications (see the module docstring)."""
-    _replace_batch(bad_bodies(events), lake.bad_bodies, batch_id)
-    announced = _replace_batch(ev.arrival_keys(events), lake.announced, batch_id)
-    keys = announced.filter(F.col("batch") == batch_id).select("bucket", "key")
-    before = announced.filter(F.col("batch") < batch_id).select("bucket", "key")
-    new_keys = keys.join(before, ["bucket", "key"], "left_anti")
-    wanted = written(new_keys.withColumnRenamed("key", "path"), "announced-keys")
-    versions = uploads.join(wanted, ["bucket", "path"], "left_semi")
-    # All versions of a key share (bucket, path), so the newest among them is the current upload.
-    newest = versions.groupBy("bucket", "path").agg(
-        F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id")
+    _write_batch(bad_bodies(events), lake.bad_bodies, batch_id)
+    current = _resolve(spark, ev.arrival_keys(events), batch_id, uploads, lake)
+    seen = spark.read.schema(f"{VERSION_SCHEMA}, batch BIGINT").parquet(lake.versions)
+    earlier = written(
+        seen.filter((F.col("batch") < batch_id) & F.col("file_id").isNotNull())
+        .join(current.withColumnRenamed("file_id", "current_id"), ["bucket", "path"])
+        .select("file_id", "current_id")
+        .distinct(),
+        "earlier-versions",
     )
-    current = versions.join(newest.select("file_id"), "file_id", "left_semi")
-    staged = staged_uploads(current).withColumn("sample", sample_id(F.col("path")))
-    every = _replace_batch(staged, lake.staged, batch_id, "sample")
-
-    this = every.filter(F.col("batch") == batch_id)
-    _replace_batch(manifests.quarantine_manifest(this.select(*VERDICT_COLUMNS)), lake.quarantine, batch_id)
-    reads = curated_reads(this).select(*CURATED_COLUMNS).hint("rebalance", "sample_id")
-    _replace_batch(reads, lake.curated, batch_id, "sample_id")
-    catalog.register_curated(spark, table, lake.curated, by_batch=True)
+    new = written(current.filter(F.col("file_id").isNotNull()).join(earlier, "file_id", "left_anti"), "new-uploads")
+    staged = _write_batch(staged_uploads(_content_of(uploads, new)), lake.staged, batch_id)
+    _write_batch(manifests.quarantine_manifest(staged.select(*VERDICT_COLUMNS)), lake.quarantine, batch_id)
+    _write_batch(file_reads(staged).hint("rebalance", "sample_id"), lake.curated, batch_id, "sample_id")
+    replaced = earlier.filter(F.col("file_id") != F.col("current_id")).select("file_id")
+    replaced.write.mode("append").parquet(lake.superseded)
+    samples = staged.filter(F.col("read_count") > 0).select(sample_id(F.col("path"))).distinct().coalesce(1)
+    catalog.register_stream(spark, table, lake.curated, lake.superseded, batch_id, samples)
 
 
 def ingest_stream(
@@ -152,12 +177,12 @@ def ingest_stream(
     root: str,
     table: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the notification-driven ingest over the files now in ``queue``.
 
     Runs with ``availableNow``: every queue file present at start is
-    processed, ``files_per_trigger`` per micro-batch, then the query stops.
+    processed, all at once or ``files_per_trigger`` per micro-batch, then the query stops.
     Starting it again with the same ``checkpoint`` picks up only files that
     arrived since. ``uploads`` is the table of uploaded objects (seq_files).
     """
@@ -181,6 +206,9 @@ def stream_bad_bodies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """bucket, path, file_id, valid, stage, message of every upload the stream validated."""
-    staged = spark.read.parquet(StreamLake(root).staged)
-    return staged.select("bucket", "path", "file_id", "valid", "stage", "message")
+    """bucket, path, file_id, valid, stage, message of the current upload of every announced key."""
+    lake = StreamLake(root)
+    staged = spark.read.parquet(lake.staged).select("bucket", "path", "file_id", "valid", "stage", "message")
+    return staged.join(
+        spark.read.schema("file_id BIGINT").parquet(lake.superseded), "file_id", "left_anti"
+    ).select(*staged.columns)

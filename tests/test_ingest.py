@@ -1,3 +1,5 @@
+import datetime as dt
+import glob
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -8,9 +10,10 @@ import bruteforce as bf
 from helixlake import jobs
 from helixlake.operators import aggregates as agg
 from helixlake.operators.curation import CURATED_COLUMNS
-from helixlake.plans.ingest import ingest
+from helixlake.plans.ingest import Lake, ingest
 from helixlake.plans.workspace import run_folder, table_name
 from helixlake.sources import tables
+from helixlake.sources.processed import read_processed
 
 
 def expected_reads(spark, folder):
@@ -100,3 +103,39 @@ def test_read_length_histogram_matches_bruteforce(spark, data_root, folder):
         for r in jobs.sample_read_length_histogram(spark, path).collect()
     }
     assert got == dict(want)
+
+
+def test_incremental_run_leaves_the_tables_of_a_full_run(spark):
+    good, bad = b"@r1\nACGT\n+\nIIII\n", b"@r1\nACGU\n+\nIIII\n"  # made up for the test
+    t = dt.datetime(2026, 1, 1)
+    old = [(1, "mended", bad), (2, "spoilt", good), (3, "same", good), (4, "same_bad", bad)]
+    new = [(5, "mended", good), (6, "spoilt", bad)]
+    schema = "file_id bigint, bucket string, path string, size bigint, modified timestamp, content binary"
+
+    def uploads(rows):
+        return spark.createDataFrame(
+            [(i, "b", f"raw/g/{s}/a.fastq", len(c), t + dt.timedelta(hours=i), bytearray(c)) for i, s, c in rows], schema
+        )
+
+    def tables_of(root):
+        lake = Lake(root)
+        frames = [spark.read.parquet(p) for p in (lake.verdicts, lake.quarantine, lake.validated, lake.outcomes, lake.curated)]
+        frames.append(read_processed(spark, lake.processed))
+        return [Counter(str(sorted(r.asDict().items())) for r in f.collect()) for f in frames]
+
+    step, full, table = run_folder(spark, "steps"), run_folder(spark, "full"), table_name("curated")
+    ingest(spark, uploads(old), step, table=table)
+    untouched = set(glob.glob(f"{step.removeprefix('file:')}/curated/sample_id=same/*"))
+    touched = spark.createDataFrame([("mended",), ("spoilt",)], "sample_id string")
+    ingest(spark, uploads(old + new), step, samples=touched, table=table)
+    ingest(spark, uploads(old + new), full)
+    assert tables_of(step) == tables_of(full)
+    assert untouched and set(glob.glob(f"{step.removeprefix('file:')}/curated/sample_id=same/*")) == untouched
+    assert {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()} == {"sample_id=mended", "sample_id=same"}
+
+
+def test_a_sample_has_few_files(spark, small):
+    root = run_folder(spark, "few-files")
+    ingest(spark, tables.seq_files(spark, small), root, write_csv=False)
+    per_sample = Counter(f.rsplit("/", 2)[-2] for f in spark.read.parquet(Lake(root).outcomes).inputFiles())
+    assert max(per_sample.values()) == 1
