@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixlake.functions.paths import sample_id, sample_part
 from helixlake.operators import aggregates as agg
-from helixlake.operators import manifests, reports
+from helixlake.operators import manifests, profiles, reports
 from helixlake.operators import validation as val
 from helixlake.operators.curation import CURATED_COLUMNS, classify_reads, curated_reads
 from helixlake.operators.sizing import written
@@ -246,8 +247,6 @@ def status_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """A batch up to the cutoff, then a run rebuilding only samples touched after it."""
-    from helixlake.functions.paths import sample_id
-
     lake = Lake(run_folder(spark, "incremental"))
     table = table_name("curated")
     up = _uploads(spark, folder)
@@ -288,6 +287,33 @@ def sample_read_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return agg.read_length_histogram(_curated_plan(spark, folder))
 
 
+def cycle_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean quality and base composition per sample and sequencing cycle, to see where reads degrade."""
+    return profiles.cycle_quality(_curated_plan(spark, folder))
+
+
+def kmer_spectrum(spark: SparkSession, folder: str) -> DataFrame:
+    """How many 21-mers occur how often in each sample."""
+    return profiles.kmer_spectrum(_curated_plan(spark, folder))
+
+
+def salvage_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """The sound reads of current uploads that were rejected for their format.
+
+    Also writes the broken records with their first broken rule, and the files
+    with lines left over at the end.
+    """
+    lake = Lake(run_folder(spark, "salvage"))
+    judged = lake.staging()
+    current = current_uploads(spread(_uploads(spark, folder)))
+    val.judged_records(current).write.mode("errorifexists").parquet(judged)
+    files = spark.read.parquet(judged).filter(F.col("records").isNotNull())
+    files.filter(F.col("lines_left") > 0).select("file_id", "path", "lines_left").write.parquet(lake.zone("cut_files"))
+    records = files.select("file_id", "path", F.inline("records"))
+    records.filter(F.col("error").isNotNull()).select("file_id", "read_no", "error").write.parquet(lake.zone("bad_records"))
+    return classify_reads(fastq.reads_of_records(records.filter(F.col("error").isNull()), sample=sample_id))
+
+
 def sample_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-sample summary with its GC category and run date."""
     return agg.summary_of_stats(agg.sample_stats_of_totals(_file_totals(spark, folder)), RUN_DATE)
@@ -300,8 +326,6 @@ def latest_file_sample_gc(spark: SparkSession, folder: str) -> DataFrame:
     file per sample is picked on narrow columns and its totals give the
     result.
     """
-    from helixlake.functions.paths import sample_part
-
     totals = _file_totals(spark, folder).filter(F.col("valid"))
     modified = _uploads(spark, folder).select("file_id", "modified")
     keyed = totals.join(modified, "file_id").withColumn("sample_id", sample_part(F.col("path")))
@@ -423,6 +447,11 @@ def inventory_zone_usage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.inventory_zone_usage(_objects(spark, folder))
 
 
+def stalled_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples whose raw files or CSV are newer than what should have been made from them."""
+    return reports.stalled_samples(_objects(spark, folder))
+
+
 # Processed CSV and the curated lake ---------------------------------------------
 
 def _processed_files(spark: SparkSession, folder: str) -> DataFrame:

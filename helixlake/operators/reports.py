@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from helixlake.functions.events import is_created
-from helixlake.functions.paths import RAW_PREFIX, sample_part, zone
+from helixlake.functions.paths import RAW_PREFIX, has_suffix, path_parts, sample_part, zone
 from helixlake.operators.sizing import written
 from helixlake.sources.inventory import CURRENT_OBJECTS_SQL
 
@@ -163,7 +163,58 @@ def inventory_zone_usage(objects: DataFrame) -> DataFrame:
     )
 
 
+def stalled_samples(objects: DataFrame) -> DataFrame:
+    """Samples stuck between zones, with the stage that is due and the newest object of each zone.
+
+    'convert' is due when a sample's raw files are newer than its CSV, else 'curate'
+    when its CSV is newer than its curated data; a zone without objects counts as older.
+    ``objects`` are the live objects of the inventory.
+    """
+    key = F.col("key")
+    parts = path_parts(key)
+    place = (
+        F.when(key.startswith(RAW_PREFIX) & has_suffix(key), F.lit("raw"))
+        .when(key.startswith("processed/genomics/") & key.endswith(".csv"), F.lit("csv"))
+        .when(key.startswith("curated/genomics/sample_id=") & key.endswith(".parquet"), F.lit("curated"))
+    )
+    t = objects.filter(F.size(parts) == 4).select(place.alias("place"), F.get(parts, 2).alias("part"), "last_modified")
+    sample = F.when(F.col("place") == "raw", F.col("part")).otherwise(F.regexp_replace("part", r"\Asample_id=", ""))
+    newest = (
+        t.filter(F.col("place").isNotNull())
+        .groupBy(sample.alias("sample_id"))
+        .agg(*[F.max(F.when(F.col("place") == z, F.col("last_modified"))).alias(f"newest_{z}") for z in ("raw", "csv", "curated")])
+    )
+    behind = lambda later, earlier: F.col(earlier).isNull() | (F.col(earlier) < F.col(later))
+    due = F.when(F.col("newest_raw").isNotNull() & behind("newest_raw", "newest_csv"), F.lit("convert")).when(
+        F.col("newest_csv").isNotNull() & behind("newest_csv", "newest_curated"), F.lit("curate")
+    )
+    return newest.select("sample_id", due.alias("due_stage"), "newest_raw", "newest_csv", "newest_curated").filter(
+        F.col("due_stage").isNotNull()
+    )
+
+
 # DuckDB SQL for the inventory reports, used as test oracles.
+STALLED_SAMPLES_SQL = f"""
+WITH placed AS (
+  SELECT string_split(key, '/')[3] AS part, last_modified,
+    CASE WHEN starts_with(key, 'raw/') AND (ends_with(key, '.fastq') OR ends_with(key, '.fastq.gz')) THEN 'raw'
+         WHEN starts_with(key, 'processed/genomics/') AND ends_with(key, '.csv') THEN 'csv'
+         WHEN starts_with(key, 'curated/genomics/sample_id=') AND ends_with(key, '.parquet') THEN 'curated' END AS place
+  FROM ({CURRENT_OBJECTS_SQL}) WHERE len(string_split(key, '/')) = 4
+), newest AS (
+  SELECT CASE WHEN place <> 'raw' AND starts_with(part, 'sample_id=') THEN substr(part, 11) ELSE part END AS sample_id,
+    max(last_modified) FILTER (place = 'raw') AS newest_raw,
+    max(last_modified) FILTER (place = 'csv') AS newest_csv,
+    max(last_modified) FILTER (place = 'curated') AS newest_curated
+  FROM placed WHERE place IS NOT NULL GROUP BY 1
+)
+SELECT sample_id,
+  CASE WHEN newest_raw > coalesce(newest_csv, '-infinity') THEN 'convert' ELSE 'curate' END AS due_stage,
+  newest_raw, newest_csv, newest_curated
+FROM newest
+WHERE newest_raw > coalesce(newest_csv, '-infinity') OR newest_csv > coalesce(newest_curated, '-infinity')
+"""
+
 STORAGE_TIER_REPORT_SQL = f"""
 SELECT bucket, key, size, storage_class, age_days,
   CASE WHEN starts_with(key, 'raw/') AND age_days >= 90 THEN 'GLACIER'

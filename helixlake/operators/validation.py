@@ -177,6 +177,28 @@ def staged_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def judged_records(uploads: DataFrame) -> DataFrame:
+    """Every four-line record of the uploads that fail on their format, each with its own first error.
+
+    file_id, path, lines_left (lines after the last whole record), records (null for
+    uploads that do not fail on their format). Records are counted off from the
+    first line and never shifted.
+    """
+    t = with_lines(_content_for_checks(uploads.select("file_id", "path", "content")))
+    lines = F.col("lines")
+    left = F.size(lines) % 4
+    records = F.transform(
+        fq.records_of(F.slice(lines, F.lit(1), F.size(lines) - left)),
+        lambda r: F.struct(
+            *[r[c].alias(c) for c in ("read_no", "header", "sequence", "separator", "quality_scores")],
+            fq.record_error(r).alias("error"),
+        ),
+    )
+    return t.select(
+        "file_id", "path", left.alias("lines_left"), F.when(fq.format_error(lines).isNotNull(), records).alias("records")
+    )
+
+
 # DuckDB SQL for the naming-convention verdicts, used as a test oracle.
 PATH_VERDICTS_SQL = """
 SELECT file_id, path, msg = 'Filename convention valid' AS valid, msg AS message

@@ -14,6 +14,7 @@ CASES = {
     "tier_bytes_report": (jobs.tier_bytes_report, reports.TIER_BYTES_REPORT_SQL),
     "inventory_zone_usage": (jobs.inventory_zone_usage, reports.INVENTORY_ZONE_USAGE_SQL),
     "duplicate_content_report": (jobs.duplicate_content_report, reports.DUPLICATE_CONTENT_REPORT_SQL),
+    "stalled_samples": (jobs.stalled_samples, reports.STALLED_SAMPLES_SQL),
     "parse_events": (jobs.parse_events, events.PARSE_EVENTS_SQL),
     "decoded_keys": (jobs.decoded_keys, events.DECODED_KEYS_SQL),
     "arrival_filter": (jobs.arrival_filter, events.ARRIVAL_FILTER_SQL),
