@@ -13,7 +13,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,14 @@ SENSITIVE = {
     "password": 3.0, "passwd": 3.0, "pwd": 3.0, "passphrase": 3.0, "secret": 3.0, "credential": 3.0, "credentials": 3.0,
     "apikey": 3.0, "token": 2.5, "auth": 2.0, "private": 2.0, "signing": 2.0, "encryption": 2.0, "access": 1.0, "key": 1.5,
 }
+NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
+#: A quoted literal with its escapes, or a bare one. White space, quotes, commas, semicolons and brackets end a bare
+#: literal; so does other punctuation before the name of a next pair, as in ``user=a&token=b``.
+LITERAL = (
+    r"""(?:"(?P<double>(?:[^"\n\\]++|\\.)++)"|'(?P<single>(?:[^'\n\\]++|\\.)++)'"""
+    rf"""|(?P<bare>(?:[\w+/=.$-]++|(?<=\$)\{{{NAME}\}}|[!#%&*:?@\\^|~](?!{NAME}[\x20\t]*+[:=]))++))"""
+)
+VALUE = re.compile(LITERAL)
 PAIR = re.compile(
     r"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,80})["'\]]{0,2}[\x20\t]{0,8}(?::=|=>|=(?!=)|:(?!:|//))[\x20\t]{0,8}"""
     r"""(?:"(?P<double>[^"\n\\]{1,400})"|'(?P<single>[^'\n\\]{1,400})'|(?P<bare>[A-Za-z0-9_$][A-Za-z0-9_+/=.$-]{0,400}))"""
@@ -83,22 +93,40 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
     return [span for span, score in best.items() if score >= THRESHOLD]
 
 
+def _whole_values(text: str, values: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The literals of which ``values`` (spans in order) hold only the start."""
+    found, reach = [], 0
+    for start, end in values:
+        if start >= reach:
+            quoted = VALUE.match(text, start - 1) if text[start - 1] in "\"'" else None
+            m = quoted or VALUE.match(text, start)
+            reach = m.end(m.lastgroup)
+            if reach > end:
+                found.append((start, reach))
+    return found
+
+
 def scan(text: str) -> list[tuple[int, int, str]]:
     """Every secret as (start, end, kind), by start and then by kind; ends are exclusive.
 
     Spans of literal shapes come first. An assigned literal is added, with kind
-    ``literal``, where no such span covers or touches it.
+    ``literal``, unless one such span covers all of it; so is the whole value
+    where a credential word's span ends inside it.
     """
-    found = []
+    found, values = [], []
     for order, (kind, (pattern, group, least)) in enumerate(SHAPES.items()):
         if kind == "access" and "AKIA" not in text:
             continue
         for m in pattern.finditer(text):
             if len(m[group]) >= least:
                 found.append((m.start(), order, m.end(), kind))
-    shaped = [(start, end) for start, _, end, _ in found]
-    for start, end in assigned_secrets(text):
-        if not any(a < end and start < b for a, b in shaped):
+                if kind == "assign":
+                    values.append(m.span(group))
+    shaped = sorted((start, end) for start, _, end, _ in found)
+    starts, reaches = [start for start, _ in shaped], list(accumulate((end for _, end in shaped), max))
+    for start, end in {*assigned_secrets(text), *_whole_values(text, values)}:
+        before = bisect_right(starts, start)
+        if not before or reaches[before - 1] < end:
             found.append((start, len(SHAPES), end, "literal"))
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 

@@ -37,6 +37,22 @@ def test_constants_reach_sensitive_names():
     assert secrets.scan("private_key_path: documentation") == []
 
 
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [
+        ('db_password = "Tr0ub4dor!9xKq$7"', "Tr0ub4dor!9xKq$7"),
+        ("DB_PASSWORD=Tr0ub4dor!9xKq$7\n", "Tr0ub4dor!9xKq$7"),
+        ('link = "Server=a;Password=Tr0ub4dor!9xKq$7;Port=1"', "Tr0ub4dor!9xKq$7"),
+        ('password = "hunter!!"', "hunter!!"),
+    ],
+)
+def test_passwords_with_punctuation_are_found_whole(text, secret):
+    start = text.index(secret)
+    shape, literal = secrets.scan(text)
+    assert shape[2] == "assign" and shape[1] < literal[1]
+    assert literal == (start, start + len(secret), "literal")
+
+
 def test_scan_of_odd_rows(spark):
     rows = [(1, "password=hunter22 " * 3000, 1), (2, None, 2), (2, None, 2), (None, "token = zzzzzz", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
