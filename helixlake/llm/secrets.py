@@ -47,9 +47,11 @@ LITERAL = (
 )
 VALUE = re.compile(LITERAL)
 PAIR = re.compile(
-    r"""(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,80})["'\]]{0,2}[\x20\t]{0,8}(?::=|=>|=(?!=)|:(?!:|//))[\x20\t]{0,8}"""
-    r"""(?:"(?P<double>[^"\n\\]{1,400})"|'(?P<single>[^'\n\\]{1,400})'|(?P<bare>[A-Za-z0-9_$][A-Za-z0-9_+/=.$-]{0,400}))"""
+    rf"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>{NAME})["'\]]{{0,2}}[\x20\t]*+(?::=|=>|=(?!=)|:(?!:|//))[\x20\t]*+{LITERAL}"""
 )
+REFERENCE = re.compile(rf"\$(?:({NAME})|\{{({NAME})\}})")
+#: The lines around a key in PEM form, the only part of it with spaces.
+ARMOUR = re.compile(r"-----(?:BEGIN|END) [A-Z0-9 ]+-----")
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 THRESHOLD = 4.0
 
@@ -83,10 +85,12 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
     constants: dict[str, tuple[str, int, int]] = {}
     best: dict[tuple[int, int], float] = {}
     for name, value, start, end, quoted in pairs(text):
-        literal, start, end = constants.get(value.lstrip("$"), (value, start, end)) if not quoted else (value, start, end)
+        reference = REFERENCE.fullmatch(value)
+        source = reference[1] or reference[2] if reference else None if quoted else value
+        literal, start, end = constants.get(source, (value, start, end))
         constants[name] = (literal, start, end)
         sensitive = _name_score(name)
-        if sensitive and len(literal) >= 8 and " " not in literal:
+        if sensitive and len(literal) >= 8 and " " not in ARMOUR.sub("", literal):
             varied = any(c.isdigit() for c in literal) and any(c.isalpha() for c in literal)
             score = sensitive + _randomness(literal) / 2 + (0.5 if varied else -1.5)
             best[start, end] = max(best.get((start, end), 0.0), score)

@@ -53,6 +53,27 @@ def test_passwords_with_punctuation_are_found_whole(text, secret):
     assert literal == (start, start + len(secret), "literal")
 
 
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [
+        ('auth = "' + "q9Zx7Lm2Vt4" * 100 + '"', "q9Zx7Lm2Vt4" * 100),
+        ("db_pwd=" + "q9Zx7Lm2Vt4" * 100, "q9Zx7Lm2Vt4" * 100),
+        ('db_pwd = "q9Z\\"x7Lm2Vt4"', 'q9Z\\"x7Lm2Vt4'),
+        ("credential" + " " * 20 + "=" + " " * 20 + "'q9Zx7Lm2Vt4'", "q9Zx7Lm2Vt4"),
+        ("SEED=q9Zx7Lm2Vt4\nDB_PWD=${SEED}\n", "q9Zx7Lm2Vt4"),
+        ('SEED=q9Zx7Lm2Vt4\nDB_PWD="$SEED"\n', "q9Zx7Lm2Vt4"),
+        ("pwd_" + "n" * 100 + " = 'q9Zx7Lm2Vt4'", "q9Zx7Lm2Vt4"),
+        (
+            r'"private_key": "-----BEGIN PRIVATE KEY-----\nMIIEvQ1BADANBg\n-----END PRIVATE KEY-----\n"',
+            r"-----BEGIN PRIVATE KEY-----\nMIIEvQ1BADANBg\n-----END PRIVATE KEY-----\n",
+        ),
+    ],
+)
+def test_assigned_literals_of_any_length_and_layout(text, secret):
+    start = text.index(secret)
+    assert secrets.scan(text) == [(start, start + len(secret), "literal")]
+
+
 def test_scan_of_odd_rows(spark):
     rows = [(1, "password=hunter22 " * 3000, 1), (2, None, 2), (2, None, 2), (None, "token = zzzzzz", 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
