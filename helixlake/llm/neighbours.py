@@ -10,7 +10,7 @@ neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from heapq import heappop, heappush
 
@@ -77,13 +77,17 @@ def grow(sample: np.ndarray, leaf_size: int, seed: int = 7) -> Tree:
     return tree
 
 
-def best_bins(tree: Tree, query: np.ndarray, visits: int) -> list[int]:
-    """The first ``visits`` leaves in best-bin-first order."""
-    queue, found = [(0.0, 0)], []
-    while queue and len(found) < visits:
+def best_bins(tree: Tree, query: np.ndarray, visits: int, sizes: Sequence[int] = (), wanted: int = 0) -> list[int]:
+    """The first ``visits`` leaves in best-bin-first order, and further ones until they hold ``wanted`` rows.
+
+    ``sizes`` gives the rows of each leaf.
+    """
+    queue, found, held = [(0.0, 0)], [], 0
+    while queue and (len(found) < visits or held < wanted):
         _, node = heappop(queue)
         if node < 0:
             found.append(-1 - node)
+            held += sizes[-1 - node] if wanted else 0
         else:
             for near, child in zip((tree.centres[node] @ query).tolist(), tree.children[node], strict=True):
                 heappush(queue, (-near, child))
@@ -175,12 +179,18 @@ def exact_neighbours(queries: dict[int, np.ndarray], vectors: DataFrame, k: int)
 
 
 def _search(vectors: DataFrame, is_query: Column, tree: Tree, visits: int, k: int) -> DataFrame:
-    """Search the first ``visits`` leaves of every query row of ``vectors`` (vec_id, embedding, leaf, blocks)."""
+    """Search the first ``visits`` leaves of every query row of ``vectors`` (vec_id, embedding, leaf).
+
+    A query whose leaves hold fewer than ``k`` rows of other ids goes on to further leaves.
+    """
+    rows = [0] * tree.leaves
+    for leaf, count in vectors.groupBy("leaf").count().collect():
+        rows[leaf] = count
 
     def make():
         def run(batch: pa.RecordBatch) -> dict:
-            unit = _unit(_matrix(batch.column("embedding")))
-            leaves = [best_bins(tree, q, visits) for q in unit]
+            unit, own = _unit(_matrix(batch.column("embedding"))), batch.column("own").to_pylist()
+            leaves = [best_bins(tree, q, visits, rows, k + n) for q, n in zip(unit, own, strict=True)]
             return {
                 "vec_id": batch.column("vec_id"),
                 "embedding": batch.column("embedding"),
@@ -189,10 +199,11 @@ def _search(vectors: DataFrame, is_query: Column, tree: Tree, visits: int, k: in
 
         return run
 
-    sizes = vectors.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    asked = map_batches(
-        vectors.where(is_query).select("vec_id", "embedding"), make, "vec_id long, embedding array<double>, leaves array<long>"
-    )
+    blocks = [(leaf, -(-count // BLOCK_ROWS)) for leaf, count in enumerate(rows) if count]
+    sizes = vectors.sparkSession.createDataFrame(blocks, "leaf long, blocks long")
+    repeated = vectors.groupBy("vec_id").agg(F.count(F.lit(1)).alias("own")).where("own > 1")
+    asked = vectors.where(is_query).join(repeated, "vec_id", "left").select("vec_id", "embedding", F.coalesce("own", F.lit(1)).alias("own"))
+    asked = map_batches(asked, make, "vec_id long, embedding array<double>, leaves array<long>")
     asked = asked.select("vec_id", "embedding", F.explode("leaves").alias("leaf")).join(sizes, "leaf")
     shares = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("shares")
     sizes = sizes.join(asked.groupBy("leaf").agg(shares), "leaf")
@@ -231,7 +242,8 @@ def nearest(
 
     The tree is fitted on about ``sample`` vectors and visits are calibrated on
     about ``probes`` queries answered exactly, both chosen by a hash of vec_id;
-    every row is filed and can be found. Returns query_id, rank (from 1), vec_id
+    every row is filed and can be found. A query gets fewer than ``k`` rows only
+    if there are fewer others. Returns query_id, rank (from 1), vec_id
     and score, with ties to the smaller vec_id. Null and zero vectors and those
     with null or non-finite components take no part. Rows that repeat a vec_id
     are one candidate each but never a neighbour of their own id. All vectors
