@@ -23,7 +23,9 @@ from helixlake.sources.tables import read_table
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a browser does not render.
-HIDDEN = set("head script style template noscript iframe object audio video canvas svg math datalist".split())
+HIDDEN = set("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+#: Elements that may stand in a head; any other ends it.
+IN_HEAD = set("title meta link base style script noscript noframes template".split())
 #: Elements that start and end a line.
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -79,7 +81,7 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, SCOPES)
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
-        elif tag in BLOCKS and self.open[-1].tag == "head":
+        elif self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
         element = Element(tag, dict(attrs))
         self.open[-1].content.append(element)
@@ -101,6 +103,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACES.sub("", data):
+            self.open.pop()
         self.open[-1].content.append(data)
 
 

@@ -99,6 +99,10 @@ def test_scan_of_odd_rows(spark):
         ("<pre>  a\n    b</pre>", "  a\n    b"),
         ("x<br>y", "x\ny"),
         ("<head><title>t</title><body>shown", "shown"),
+        ("<head><title>t</title>\n<meta charset=utf-8>plain text", "plain text"),
+        ("<head><title>t</title><a href=x>link</a> <span>more</span>", "link more"),
+        ("<html><head lang=en><title>t</title><app-root><p>one</p></app-root>", "one"),
+        ("<head><noscript><p>no</p></noscript><x-note>yes</x-note><title>t</title>", "yes"),
         ("<b>bo</b>ld <i>word", "bold word"),
         ("<div>unclosed <span>text", "unclosed text"),
     ],
