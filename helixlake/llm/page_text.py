@@ -23,7 +23,20 @@ from helixlake.sources.tables import read_table
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a browser does not render.
-HIDDEN = set("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+HIDDEN = set("head title script style template noscript iframe object audio video canvas datalist".split())
+#: Elements of SVG and MathML that are not drawn where they stand.
+HIDDEN_FOREIGN = set(
+    "annotation annotation-xml defs desc metadata title symbol clippath mask marker pattern lineargradient radialgradient mphantom".split()
+)
+#: Elements of SVG and MathML whose content is HTML again.
+HTML_INSIDE = set("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+#: Elements of SVG and MathML that start and end a line: labels and rows of a matrix.
+FOREIGN_BLOCKS = {"text", "foreignobject", "mtr"}
+#: HTML elements that end an SVG drawing or a formula left open.
+ENDS_FOREIGN = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol "
+    "p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 #: Elements that may stand in a head; any other ends it.
 IN_HEAD = set("title meta link base style script noscript noframes template".split())
 #: Elements that start and end a line.
@@ -53,11 +66,12 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 
 @dataclass
 class Element:
-    """A node of the page; ``content`` mixes texts and elements in order."""
+    """A node of the page; ``content`` mixes texts and elements in order, ``foreign`` marks SVG and MathML."""
 
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     content: list = field(default_factory=list)
+    foreign: bool = False
 
 
 class TreeBuilder(HTMLParser):
@@ -76,20 +90,33 @@ class TreeBuilder(HTMLParser):
             if self.open[at].tag in tags:
                 del self.open[at:]
 
+    def _in_foreign(self) -> bool:
+        return self.open[-1].foreign and self.open[-1].tag not in HTML_INSIDE
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        while tag in ENDS_FOREIGN and self._in_foreign():
+            self.open.pop()
+        if self._in_foreign():
+            self._add(Element(tag, dict(attrs), foreign=True))
+            return
         if tag in CLOSES_P:
             self._close({"p"}, SCOPES)
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
         elif self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
-        element = Element(tag, dict(attrs))
+        self._add(Element(tag, dict(attrs), foreign=tag in ("svg", "math")))
+
+    def _add(self, element: Element) -> None:
         self.open[-1].content.append(element)
-        if tag not in VOID:
+        if element.foreign or element.tag not in VOID:
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only SVG and MathML elements are closed by a slash in their start tag."""
         self.handle_starttag(tag, attrs)
+        if self.open[-1].foreign and self.open[-1].tag == tag:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -112,6 +139,8 @@ def _shown(element: Element) -> bool:
     at = element.attributes
     if element.tag in HIDDEN or "hidden" in at or UNSEEN.search(at.get("style") or ""):
         return False
+    if element.foreign and (element.tag in HIDDEN_FOREIGN or at.get("display") == "none" or at.get("visibility") == "hidden"):
+        return False
     return not (element.tag == "dialog" and "open" not in at)
 
 
@@ -230,7 +259,7 @@ def _render(top: Element, depth: int = 0) -> str:
             if tag == "img":
                 page.text(item.attributes.get("alt") or "", False)
                 continue
-            if tag in BLOCKS:
+            if tag in BLOCKS or item.foreign and tag in FOREIGN_BLOCKS:
                 page.block(tag in SPACED)
                 todo.append(("out", tag, "", False))
             if tag == "table" and depth < 8:
@@ -240,7 +269,7 @@ def _render(top: Element, depth: int = 0) -> str:
                 continue
             if mark:
                 page.text(mark, True)
-            elif tag in ("td", "th"):
+            elif tag in ("td", "th", "mtd"):
                 page.space = True
             number = 0
             inner = []

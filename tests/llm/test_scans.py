@@ -103,6 +103,12 @@ def test_scan_of_odd_rows(spark):
         ("<head><title>t</title><a href=x>link</a> <span>more</span>", "link more"),
         ("<html><head lang=en><title>t</title><app-root><p>one</p></app-root>", "one"),
         ("<head><noscript><p>no</p></noscript><x-note>yes</x-note><title>t</title>", "yes"),
+        ("let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold", "let x=2 hold"),
+        ("<math><semantics><mi>x</mi><annotation>\\x</annotation></semantics></math>", "x"),
+        ("<svg><title>no</title><defs><text>no</text></defs><path d=''/><text>a</text><text>b</text></svg>", "a\nb"),
+        ("<svg><defs/><desc/><g><text>a</text></g></svg><p>after", "a\n\nafter"),
+        ("<svg><defs><path><p>after", "after"),
+        ("<svg/>x<svg><foreignObject><div>in<br/>side</div></foreignObject></svg>", "x\nin\nside"),
         ("<b>bo</b>ld <i>word", "bold word"),
         ("<div>unclosed <span>text", "unclosed text"),
     ],
