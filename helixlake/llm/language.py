@@ -71,7 +71,6 @@ def fit(
     docs: DataFrame,
     documents_per_language: int = 2000,
     ngrams_per_language: int = 6000,
-    max_languages: int = 512,
     typical: float = 0.5,
 ) -> LanguageFilters:
     """Learn a profile per ``lang`` value from texts with a non-null language.
@@ -80,19 +79,17 @@ def fit(
     a hash of doc_id. An n-gram is typical of a language if its share there is at
     least ``typical`` times its largest share in any; this keeps out what stray
     words and quotations bring in. The ``ngrams_per_language`` most frequent of
-    these make the profile. The ``max_languages`` languages with most documents
-    take part.
+    these make the profile.
     """
     known = docs.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = known.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in sizes)
     if not languages:
         return LanguageFilters([], np.zeros((SLOTS, 1), np.uint64), np.zeros(0))
     scale = 1_000_003
-    wanted = F.create_map(
-        *(F.lit(v) for r in sizes for v in (r["lang"], -(-scale * documents_per_language // r["count"])))
-    )
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < wanted[F.col("lang")]
+    dealt = [(r["lang"], -(-scale * documents_per_language // r["count"])) for r in sizes]
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(dealt, "lang string, wanted long"))
+    chosen = known.join(wanted, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < F.col("wanted"))
 
     def make():
         def count(batch: pa.RecordBatch) -> dict:
@@ -109,7 +106,7 @@ def fit(
 
         return count
 
-    counts = map_batches(known.where(chosen).select("lang", "text"), make, "lang string, ngram long, n long")
+    counts = map_batches(chosen.select("lang", "text"), make, "lang string, ngram long, n long")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     profile = (

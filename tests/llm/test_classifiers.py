@@ -110,3 +110,11 @@ def test_filters_hold_every_ngram_of_their_profile(spark):
         counts, total = language._hits(text, filters)
         assert counts[number] == total
         assert counts[1 - number] < total / 2
+
+
+def test_every_language_gets_a_profile(spark):
+    """Made-up languages, each with letters of its own."""
+    rows = [(n, "".join(chr(0x4E00 + 8 * n + k) for k in range(8)), f"l{n:03}") for n in range(520)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    found = language.predict(docs, language.fit(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {n: lang for n, _, lang in rows}
