@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from helixlake.llm.batches import Workspace, documents, map_batches, runs
 from helixlake.llm.components import connected_components
 
 COORDINATES = 24
-MATCHES = 8
+MISSED = 1e-5
 LIST_BLOCK = 2_000
 GROUP_BLOCK = 1_000_000
 TEXT_BLOCK = 1 << 18
@@ -185,16 +186,29 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     return map_batches(docs, make, "doc_id long, n_shingles long, same binary, signature array<long>")
 
 
-def _candidates(sets: DataFrame, work: Workspace) -> DataFrame:
-    """Links between documents whose signatures agree on at least ``MATCHES`` coordinates."""
+def least_matches(similarity: float) -> int:
+    """The agreements to ask for so that at most a share ``MISSED`` of the pairs with this similarity has fewer.
+
+    One is the least; below a similarity of about 0.4 more pairs than that share have none.
+    """
+    missed = 0.0
+    for matches in range(COORDINATES):
+        missed += math.comb(COORDINATES, matches) * similarity**matches * (1 - similarity) ** (COORDINATES - matches)
+        if missed > MISSED:
+            return max(matches, 1)
+    return COORDINATES
+
+
+def _candidates(sets: DataFrame, matches: int) -> DataFrame:
+    """Links between documents whose signatures agree on at least ``matches`` coordinates."""
     values = sets.select("doc_id", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     rarest = (
         values.join(shared, "value")
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("values"))
-        .where(F.size("values") >= MATCHES)
-        .select("doc_id", F.slice("values", F.lit(1), F.size("values") - MATCHES + 1).alias("values"))
+        .where(F.size("values") >= matches)
+        .select("doc_id", F.slice("values", F.lit(1), F.size("values") - matches + 1).alias("values"))
     )
     postings = (
         sets.select("doc_id", "signature")
@@ -206,7 +220,7 @@ def _candidates(sets: DataFrame, work: Workspace) -> DataFrame:
 
     def agree(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         signatures = table.column("signature").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-        near = lambda i, others: (signatures[others] == signatures[i]).sum(axis=1) >= MATCHES
+        near = lambda i, others: (signatures[others] == signatures[i]).sum(axis=1) >= matches
         return _links(table.column("doc_id").to_numpy(), linked_groups(table.num_rows, near))
 
     return _map_runs(postings, "list", agree)
@@ -266,7 +280,7 @@ def near_duplicates(docs: DataFrame, work: Workspace, width: int = 5, similarity
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
         "sets",
     )
-    candidates = connected_components(_candidates(sets, work), work, "candidates")
+    candidates = connected_components(_candidates(sets, least_matches(similarity)), work, "candidates")
     groups = work.store(
         candidates.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "candidate-groups"
     )

@@ -145,3 +145,7 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame([*chain, *star, (5, 5), (1, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, Workspace(spark, "test"), "test").collect()}
     assert found == {n: 100 for n in range(100, 161)} | {n: 1 for n in [1, 7, *range(200, 260)]}
+
+
+def test_fewer_matches_are_asked_for_at_lower_similarity():
+    assert [near_dedup.least_matches(s) for s in (0.2, 0.5, 0.75, 1.0)] == [1, 2, 8, 24]
