@@ -104,7 +104,8 @@ class Aligner:
         owner = np.repeat(np.arange(count), n[0])
         text_ends = np.cumsum(np.bincount(owner, self.lengths[0][ids[0]], count).astype(np.int64))
 
-        cuts = np.union1d(*ends)
+        cuts = np.sort(np.concatenate(ends), kind="stable")  # merges two sorted runs
+        cuts = cuts[np.diff(cuts, prepend=-1) > 0]
         at = [np.searchsorted(e, cuts) for e in ends]
         text = np.searchsorted(text_ends, cuts)
         common = (ends[0][at[0]] == cuts) & (ends[1][at[1]] == cuts)
