@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helixlake.llm.batches import Workspace, map_batches, runs
+from helixlake.llm.batches import Workspace, map_batches
 from helixlake.sources.tables import read_table
 
 BRANCHES = 8
-BLOCK_ROWS = 4096
+LIMBS = 32
+BLOCK_ROWS = 1 << 20
+PANEL_ROWS = 1 << 14
+PENDING = 1 << 16
 SCALE = 1_000_003
 
 
@@ -178,10 +181,53 @@ def exact_neighbours(queries: dict[int, np.ndarray], vectors: DataFrame, k: int)
     return _best(map_batches(vectors, make, ANSWER), k)
 
 
+class Panel:
+    """The queries of one task, with a running best ``k`` each while rows pass by."""
+
+    def __init__(self, k: int):
+        self.k = k
+        self.asked: list[tuple[np.ndarray, np.ndarray, list[list[int]]]] = []
+        self.opened: dict[int, np.ndarray] | None = None
+        self.found: list[tuple[np.ndarray, ...]] = []
+        self.pending = 0
+
+    def ask(self, rows: pa.RecordBatch) -> None:
+        self.asked.append((rows.column("vec_id").to_numpy(), _unit(_matrix(rows.column("embedding"))), rows.column("leaves").to_pylist()))
+
+    def pass_by(self, leaf: int, rows: pa.RecordBatch) -> None:
+        """Compare rows of one leaf with the queries that open it."""
+        if self.opened is None:
+            self.opened = {}
+            if self.asked:
+                self.ids, self.unit = (np.concatenate(x) for x in list(zip(*self.asked, strict=True))[:2])
+                leaves = [x for _, _, lists in self.asked for x in lists]
+                query = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
+                leaf_of = np.concatenate([np.array(x, np.int64) for x in leaves])
+                order = np.argsort(leaf_of, kind="stable")
+                names, starts = np.unique(leaf_of[order], return_index=True)
+                self.opened = dict(zip(names.tolist(), np.split(query[order], starts[1:]), strict=True))
+        if (asking := self.opened.get(leaf)) is not None:
+            vectors, ids = _unit(_matrix(rows.column("embedding"))), rows.column("vec_id").to_numpy()
+            self.found.append(_top(self.unit[asking], self.ids[asking], vectors, ids, self.k))
+            self.pending += len(self.found[-1][0])
+            if self.pending > PENDING + self.k * len(self.ids):
+                self.found, self.pending = [self.best()], 0
+
+    def best(self) -> tuple[np.ndarray, ...]:
+        query, ids, near = (np.concatenate(x) for x in zip(*self.found, strict=True))
+        order = np.lexsort((ids, -near, query))
+        query, ids, near = query[order], ids[order], near[order]
+        keep = np.arange(len(query)) - np.searchsorted(query, query) < self.k
+        return query[keep], ids[keep], near[keep]
+
+
 def _search(vectors: DataFrame, is_query: Column, tree: Tree, visits: int, k: int) -> DataFrame:
     """Search the first ``visits`` leaves of every query row of ``vectors`` (vec_id, embedding, leaf).
 
     A query whose leaves hold fewer than ``k`` rows of other ids goes on to further leaves.
+    The leaves are dealt over a fixed number of limbs, neighbours in the tree together. A
+    query goes once to every limb with leaves that it opens, and comes back with its best
+    ``k`` rows there, so what is sent grows with the queries and not with the leaves.
     """
     rows = [0] * tree.leaves
     for leaf, count in vectors.groupBy("leaf").count().collect():
@@ -190,41 +236,64 @@ def _search(vectors: DataFrame, is_query: Column, tree: Tree, visits: int, k: in
     def make():
         def run(batch: pa.RecordBatch) -> dict:
             unit, own = _unit(_matrix(batch.column("embedding"))), batch.column("own").to_pylist()
-            leaves = [best_bins(tree, q, visits, rows, k + n) for q, n in zip(unit, own, strict=True)]
+            row, limb, leaves = [], [], []
+            for n, (query, copies) in enumerate(zip(unit, own, strict=True)):
+                parts: dict[int, list[int]] = {}
+                for leaf in best_bins(tree, query, visits, rows, k + copies):
+                    parts.setdefault(leaf * LIMBS // tree.leaves, []).append(leaf)
+                row += [n] * len(parts)
+                limb += parts
+                leaves += parts.values()
             return {
-                "vec_id": batch.column("vec_id"),
-                "embedding": batch.column("embedding"),
+                "vec_id": batch.column("vec_id").take(pa.array(row, pa.int64())),
+                "embedding": batch.column("embedding").take(pa.array(row, pa.int64())),
+                "limb": pa.array(limb, pa.int64()),
                 "leaves": pa.array(leaves, pa.list_(pa.int64())),
             }
 
         return run
 
-    blocks = [(leaf, -(-count // BLOCK_ROWS)) for leaf, count in enumerate(rows) if count]
-    sizes = vectors.sparkSession.createDataFrame(blocks, "leaf long, blocks long")
     repeated = vectors.groupBy("vec_id").agg(F.count(F.lit(1)).alias("own")).where("own > 1")
     asked = vectors.where(is_query).join(repeated, "vec_id", "left").select("vec_id", "embedding", F.coalesce("own", F.lit(1)).alias("own"))
-    asked = map_batches(asked, make, "vec_id long, embedding array<double>, leaves array<long>")
-    asked = asked.select("vec_id", "embedding", F.explode("leaves").alias("leaf")).join(sizes, "leaf")
-    shares = F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("shares")
-    sizes = sizes.join(asked.groupBy("leaf").agg(shares), "leaf")
+    asked = map_batches(asked, make, "vec_id long, embedding array<double>, limb long, leaves array<long>")
+    held = [sum(rows[leaf] for leaf in range(tree.leaves) if leaf * LIMBS // tree.leaves == limb) for limb in range(LIMBS)]
+    queries = vectors.where(is_query).count()
+    # Every limb may be asked by all queries, so they are dealt over panels that fit in a task.
+    panels = F.lit(-(-queries // PANEL_ROWS)).cast("long")
+    blocks = F.element_at(F.array(*(F.lit(max(-(-n // BLOCK_ROWS), 1)).cast("long") for n in held)), (F.col("limb") + 1).cast("int"))
     share = lambda salt, parts: F.pmod(F.xxhash64("vec_id", F.lit(salt)), parts)
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
-    asked = asked.join(sizes.select("leaf", "shares"), "leaf").withColumn("block", every(F.col("blocks"))).select(
-        F.xxhash64("leaf", "block", share("query", F.col("shares"))).alias("task"), F.lit(True).alias("asks"), "vec_id", "embedding"
+    asked = asked.withColumn("block", every(blocks)).select(
+        F.xxhash64("limb", "block", share("query", panels)).alias("task"),
+        *(F.lit(-1).cast("long").alias("leaf"), "vec_id", "embedding", "leaves"),
     )
-    filed = vectors.join(sizes, "leaf").withColumn("share", every(F.col("shares"))).select(
-        F.xxhash64("leaf", share("row", F.col("blocks")), "share").alias("task"), F.lit(False).alias("asks"), "vec_id", "embedding"
+    filed = vectors.withColumn("limb", F.floor(F.col("leaf") * LIMBS / tree.leaves)).withColumn("panel", every(panels)).select(
+        F.xxhash64("limb", share("row", blocks), "panel").alias("task"),
+        *("leaf", "vec_id", "embedding", F.lit(None).cast("array<long>").alias("leaves")),
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, "task"):
-            asks = table.column("asks").to_numpy()
-            if asks.any() and not asks.all():
-                unit, ids = _unit(_matrix(table.column("embedding"))), table.column("vec_id").to_numpy()
-                found = _top(unit[asks], ids[asks], unit[~asks], ids[~asks], k)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
-
-    both = asked.unionByName(filed).repartition("task").sortWithinPartitions("task")
+        panel, current = Panel(k), None
+        answer = lambda: pa.RecordBatch.from_arrays([pa.array(x) for x in panel.best()], ["query_id", "vec_id", "score"])
+        for batch in batches:
+            task, leaf = batch.column("task").to_numpy(), batch.column("leaf").to_numpy()
+            edges = np.flatnonzero((task[1:] != task[:-1]) | (leaf[1:] != leaf[:-1])) + 1
+            for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(task)], strict=True):
+                if start == end:
+                    continue
+                if task[start] != current:
+                    if panel.found:
+                        yield answer()
+                    panel, current = Panel(k), task[start]
+                part = batch.slice(start, end - start)
+                if leaf[start] < 0:
+                    panel.ask(part)
+                else:
+                    panel.pass_by(int(leaf[start]), part)
+        if panel.found:
+            yield answer()
+
+    both = asked.unionByName(filed).repartition("task").sortWithinPartitions("task", "leaf")
     return _best(both.mapInArrow(compare, ANSWER), k)
 
 
