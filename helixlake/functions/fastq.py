@@ -58,9 +58,12 @@ def format_error(lines: Column) -> Column:
     """
     n = F.size(lines)
     first_bad = F.get(F.filter(F.transform(records_of(lines), record_error), lambda e: e.isNotNull()), 0)
-    return F.when(n % 4 != 0, F.format_string("Line count %d is not a multiple of 4", n)).otherwise(
-        first_bad
-    )
+    return F.coalesce(line_count_error(n), first_bad)
+
+
+def line_count_error(n: Column) -> Column:
+    """The error of a file whose kept lines do not make up whole records, or null."""
+    return F.when(n % 4 != 0, F.format_string("Line count %d is not a multiple of 4", n))
 
 
 def valid_message(read_count: Column) -> Column:

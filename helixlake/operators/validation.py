@@ -47,9 +47,12 @@ def encoding_verdicts(uploads: DataFrame) -> DataFrame:
 
 def _judge(path: Column, ok: Column, lines: Column) -> list[Column]:
     """Stage, message and read count from path, decodability and kept lines."""
+    return verdict_columns(path, ok, fq.format_error(lines), (F.size(lines) / 4).cast("long"))
+
+
+def verdict_columns(path: Column, ok: Column, f_err: Column, n_reads: Column) -> list[Column]:
+    """valid, stage, message and read_count of a file: its path decides first, then its encoding, then its format error."""
     p_err = path_error(path)
-    f_err = fq.format_error(lines)
-    n_reads = (F.size(lines) / 4).cast("long")
     stage = (
         F.when(p_err.isNotNull(), F.lit(STAGE_FILENAME))
         .when(~ok, F.lit(STAGE_ENCODING))

@@ -48,10 +48,11 @@ def fastq_records(uploads: DataFrame) -> DataFrame:
     )
 
 
-def reads_of_records(records: DataFrame, sample=sample_part) -> DataFrame:
-    """Per-read metrics from records carrying a ``path`` column."""
+def reads_of_records(records: DataFrame, sample=sample_part, *more: str) -> DataFrame:
+    """Per-read metrics from records carrying a ``path`` column, with the columns ``more``."""
     return records.select(
         *[c for c in records.columns if c in ("file_id", "read_no")],
+        *more,
         fq.read_id(F.col("header")).alias("read_id"),
         "sequence",
         "quality_scores",
