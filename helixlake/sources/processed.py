@@ -29,19 +29,20 @@ READ_SCHEMA = StructType(
 )
 PROCESSED_PREFIX = "processed/genomics/"
 
-# Stands for a null field, so that an empty text stays an empty text.
-NULL_FIELD = r"\N"
+# What the reader gives for a quoted empty field. No read holds a line feed, so it cannot be a text.
+EMPTY_FIELD = "\n"
 
 # Options shared by writer and reader, so that values survive a round trip:
 # quotes are doubled (not backslash-escaped), no white space is trimmed and
-# only LF ends a line, since a read's texts may hold a CR.
+# only LF ends a line, since a read's texts may hold a CR. A null is written as
+# nothing and an empty text as two quotes.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
     "lineSep": "\n",
-    "nullValue": NULL_FIELD,
+    "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -111,9 +112,12 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
 
     A malformed number reads as null. Partition folders add no column.
     """
-    return (
+    rows = (
         spark.read.options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY_FIELD)
         .option("recursiveFileLookup", "true")
         .schema(READ_SCHEMA)
         .csv(path)
     )
+    texts = [f.name for f in READ_SCHEMA if isinstance(f.dataType, StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY_FIELD, "").otherwise(F.col(c)) for c in texts})

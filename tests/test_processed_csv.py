@@ -74,6 +74,7 @@ def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     from helixlake.sources.processed import CSV_HEADER, READ_SCHEMA, read_processed
 
     rows = [("", "AC", 'I"', 2, 50.0, "s1"), ("a\rb", "AC", ",I", 2, 0.07, "s1"), ("c", "", "", 0, None, None), (" d ", "G", "\\", 1, 100.0, "007")]
+    rows += [("\\N", "AC", "\\N", 2, 50.0, "s1"), (None, None, '""', None, None, "s1"), ('"', " ", "null", 1, 0.0, "s1"), ("", "", "", 0, None, "s2")]
     write_processed(spark.createDataFrame(rows, READ_SCHEMA), str(tmp_path / "csv"))
     assert Counter(tuple(r) for r in read_processed(spark, str(tmp_path / "csv")).select(*CSV_HEADER).collect()) == Counter(rows)
 
