@@ -43,23 +43,25 @@ RECORD_SCHEMA = StructType(
 BODY_SCHEMA = StructType([StructField("Records", ArrayType(RECORD_SCHEMA))])
 
 
-STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _only_value(body: Column, kind) -> Column:
-    """The body as one JSON value of ``kind``; null when it is malformed, cut off or followed by more.
+def is_json(body: Column) -> Column:
+    """Whether the whole body is exactly one JSON value.
 
-    The JSON reader stops after the first value of a text. Read as the elements
-    of a list, a second value or stray text shows.
+    The JSON reader stops where the first value of a text ends, so what follows a body
+    would go unseen. Read as the element of a list and as the value of an object, stray
+    text shows in at least one: a bracket that closes the list does not close the object.
     """
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(kind), STRICT)
-    return F.when(F.size(values) == 1, values[0])
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(StringType()), STRICT)
+    named = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), StructType([StructField("v", StringType())]), STRICT)
+    whole = named["v"].isNotNull() | F.trim(F.translate(body, "\t\r\n", "   ")).eqNullSafe(F.lit("null"))
+    return F.coalesce((F.size(listed) == 1) & whole, F.lit(False))
 
 
-def is_json(body: Column) -> Column:
-    """Whether the whole body is exactly one JSON value."""
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(StringType()), STRICT)
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+def _only_value(body: Column, kind) -> Column:
+    """The body as one JSON value of ``kind``; null when it is not exactly one value."""
+    return F.when(is_json(body), F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(kind), STRICT)[0])
 
 
 def record_texts(body: Column) -> Column:
