@@ -47,10 +47,6 @@ def path_error(path: Column) -> Column:
     )
 
 
-def path_message(path: Column) -> Column:
-    return F.coalesce(path_error(path), F.lit(VALID_FILENAME_MESSAGE))
-
-
 def quarantine_key(path: Column) -> Column:
     """Swap a leading 'raw/' for 'quarantine/'; other keys go under 'quarantine/' whole."""
     return F.when(

@@ -28,6 +28,7 @@ from helixlake.sources import fastq, inventory, processed, tables
 from helixlake.sources.uploads import current_uploads, spread
 
 RUN_DATE = dt.date(2026, 7, 1)
+MONTHLY_RUNS = [dt.date(2025 + m // 12, m % 12 + 1, 1) for m in range(1, 19)]
 TIER_AS_OF = dt.date(2026, 7, 1)
 INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 HIGH_GC_ABOVE = 50.0
@@ -65,15 +66,16 @@ def _current_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _file_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-file read totals of the valid current uploads, written once and read back.
+def _file_totals(spark: SparkSession, folder: str, current: bool = True) -> DataFrame:
+    """Per-file read totals of the valid uploads, only ``current`` ones or all, written once and read back.
 
     Aggregate queries need no read rows: each file is summed inside its own
     row and only that small row is written, so the cost is one pass over the
     content and a write of one row per file.
     """
     path = Lake(run_folder(spark, "file_totals")).zone("file_totals")
-    staged = val.staged_uploads(current_uploads(spread(_uploads(spark, folder))))
+    uploads = spread(_uploads(spark, folder))
+    staged = val.staged_uploads(current_uploads(uploads) if current else uploads)
     agg.file_read_totals(staged).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -360,6 +362,24 @@ def load_sample_summary(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_summary(spark, table)
 
 
+def summary_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary run per month in one table, each as if later uploads did not exist.
+
+    Content is read once for all runs. The last run is loaded a second time, which
+    replaces its own rows only.
+    """
+    lake = Lake(run_folder(spark, "backfill"))
+    table = table_name("genomics_summary")
+    warehouse.create_summary(spark, table, lake.zone("warehouse/genomics_summary"))
+    runs = agg.in_runs(_file_totals(spark, folder, current=False), _uploads(spark, folder), MONTHLY_RUNS)
+    summary = written(agg.summary_of_runs(runs), "monthly-runs")
+    warehouse.load_runs(spark, table, summary)
+    warehouse.load_runs(spark, table, summary.filter(F.col("run_date") == MONTHLY_RUNS[-1]))
+    return warehouse.read_summary(spark, table).select(
+        "run_date", "sample_id", "total_reads", "avg_gc", "avg_length", "gc_category"
+    )
+
+
 def summary_lake_join(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded summary joined to curated reads with GC above 50, one row per read."""
     table, _ = _loaded_summary(spark, folder)

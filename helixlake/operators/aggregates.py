@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixlake.functions import fastq as fq
@@ -42,22 +42,6 @@ def sample_stats(curated: DataFrame) -> DataFrame:
     )
 
 
-def plain_sample_gc(curated: DataFrame) -> DataFrame:
-    """sample_id, reads, avg_gc as a plain double mean, for metrics of any precision."""
-    return curated.groupBy("sample_id").agg(
-        F.count(F.lit(1)).alias("reads"), F.avg("gc_content").alias("avg_gc")
-    )
-
-
-def plain_sample_stats(curated: DataFrame) -> DataFrame:
-    """sample_id, total_reads, avg_gc, avg_length as plain double means."""
-    return curated.groupBy("sample_id").agg(
-        F.count(F.lit(1)).alias("total_reads"),
-        F.avg("gc_content").alias("avg_gc"),
-        F.avg(F.col("read_length").cast("double")).alias("avg_length"),
-    )
-
-
 def ordered_by_sample(df: DataFrame) -> DataFrame:
     """Sort by sample_id ascending, by code point, null last (a range exchange, then a sort)."""
     return df.orderBy(F.col("sample_id").asc_nulls_last())
@@ -94,11 +78,6 @@ def read_length_histogram(curated: DataFrame, width: int = READ_LENGTH_BAND) ->
     )
 
 
-def sample_summary(curated: DataFrame, run_date: dt.date) -> DataFrame:
-    """sample_stats plus the sample's gc_category (of avg_gc) and the given run_date."""
-    return summary_of_stats(sample_stats(curated), run_date)
-
-
 def join_summary(summary: DataFrame, curated: DataFrame, above: float = 50.0) -> DataFrame:
     """One row per (summary row, read with gc_content > above) of the same sample.
 
@@ -187,9 +166,9 @@ def sample_gc_of_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def sample_stats_of_totals(totals: DataFrame) -> DataFrame:
-    """sample_id, total_reads, avg_gc, avg_length from per-file totals."""
-    return _with_reads(totals).groupBy("sample_id").agg(
+def sample_stats_of_totals(totals: DataFrame, *by: str) -> DataFrame:
+    """sample_id, total_reads, avg_gc, avg_length from per-file totals, for each value of the columns ``by``."""
+    return _with_reads(totals).groupBy(*by, "sample_id").agg(
         F.sum("reads").alias("total_reads"),
         _mean_of_totals().alias("avg_gc"),
         (F.sum("length_sum").cast("double") / F.sum("reads").cast("double")).alias("avg_length"),
@@ -204,6 +183,27 @@ def sample_class_counts_of_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def in_runs(totals: DataFrame, uploads: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """The totals of each file once per run that sees it as current, with the run's ``run_date``.
+
+    A run sees the uploads modified before 00:00 UTC of its date. A version is current
+    from its own upload until the next one of its (bucket, path), so every run's files
+    follow from one pass over the uploads' keys, whatever the number of runs.
+    """
+    versions = Window.partitionBy("bucket", "path").orderBy("modified", "file_id")
+    current = uploads.select("file_id", "modified", F.lead("modified").over(versions).alias("replaced"))
+    at = lambda day: F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)).cast("timestamp")
+    runs = F.array(*(F.struct(F.lit(day).alias("run_date"), at(day).alias("start")) for day in run_dates))
+    seen = lambda run: (F.col("modified") < run["start"]) & (F.col("replaced").isNull() | (F.col("replaced") >= run["start"]))
+    times = current.select("file_id", F.explode(F.filter(runs, seen)["run_date"]).alias("run_date"))
+    return totals.join(times, "file_id")
+
+
+def summary_of_runs(totals: DataFrame) -> DataFrame:
+    """The summary of every run_date and sample with reads, from :func:`in_runs`."""
+    return sample_stats_of_totals(totals, "run_date").withColumn("gc_category", gc_category(F.col("avg_gc")))
+
+
 def summary_of_stats(stats: DataFrame, run_date: dt.date) -> DataFrame:
     """Per-sample stats plus the sample's gc_category (of avg_gc) and the given run_date."""
     return stats.select(

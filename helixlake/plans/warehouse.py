@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helixlake.operators.sizing import written
+
 SUMMARY_DDL = (
     "sample_id VARCHAR(50), total_reads BIGINT, avg_gc DOUBLE, avg_length DOUBLE, "
     "gc_category VARCHAR(10), run_date DATE"
@@ -43,6 +45,18 @@ def load_parquet(spark: SparkSession, table: str, path: str) -> None:
     source.select(*want).write.insertInto(table)
 
 
+def load_runs(spark: SparkSession, table: str, summary: DataFrame) -> None:
+    """Load the runs in ``summary``, replacing the rows of their run dates and leaving those of other dates.
+
+    The table has a row per sample and run, so it is put together anew beside the old
+    one and then swapped in. Loading a run again changes nothing.
+    """
+    new = written(summary.select(*SUMMARY_COLUMNS), "summary-runs")
+    kept = read_summary(spark, table).join(new.select("run_date").distinct(), "run_date", "left_anti")
+    whole = written(kept.select(*SUMMARY_COLUMNS).unionByName(new), "summary-table")
+    whole.write.insertInto(table, overwrite=True)
+
+
 def write_summary(summary: DataFrame, path: str) -> None:
     """Write summary rows as Parquet, ready to be loaded."""
     summary.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(path)

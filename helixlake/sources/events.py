@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from helixlake.functions import events as ev
 from helixlake.functions.paths import RAW_PREFIX, decode_key
 
-EVENT_COLUMNS = [
-    "event_id", "received_at", "record_no", "event_name", "event_time", "bucket", "key", "size",
-]
-
 
 def parse_events(events: DataFrame) -> DataFrame:
     """event_id, received_at, record_no, event_name, event_time, bucket, key (encoded), size.
