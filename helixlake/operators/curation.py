@@ -21,8 +21,8 @@ def classify_reads(reads: DataFrame) -> DataFrame:
     )
 
 
-def file_reads(staged: DataFrame) -> DataFrame:
-    """Curated rows with the file_id and read_no that each comes from: valid files only.
+def file_reads(staged: DataFrame, *more: str) -> DataFrame:
+    """Curated rows with the file_id, read_no and columns ``more`` that each comes from: valid files only.
 
     Staged records are null for rejected files, so exploding them keeps the
     reads of valid files without a filter. That matters for lazy plans: a
@@ -30,8 +30,8 @@ def file_reads(staged: DataFrame) -> DataFrame:
     and judges the content, and evaluated there a second time.
     sample_id is null when the path's sample part is empty.
     """
-    recs = staged.select("file_id", "path", F.inline("records"))
-    return classify_reads(reads_of_records(recs, sample=sample_id))
+    recs = staged.select(*dict.fromkeys(["file_id", "path", *more]), F.inline("records"))
+    return classify_reads(reads_of_records(recs, sample_id, *more))
 
 
 def curated_reads(staged: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def bad_bodies(events: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> DataFrame:
+def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> DataFrame:
     """Write the ``batch=batch_id`` folder of the table at ``path`` and read it back."""
     folder = f"{path}/batch={batch_id}"
     df.write.mode("overwrite").partitionBy(*partitions).parquet(folder)
@@ -126,10 +126,10 @@ def _resolve(spark: SparkSession, keys: DataFrame, batch_id: int, uploads: DataF
         .groupBy("bucket", "path")
         .agg(F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id"))
     )
-    return _write_batch(wanted.join(newest, ["bucket", "path"], "left"), lake.versions, batch_id)
+    return write_batch(wanted.join(newest, ["bucket", "path"], "left"), lake.versions, batch_id)
 
 
-def _content_of(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
+def content_of(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
     """The uploads named in ``wanted``.
 
     The range of their ids reaches the scan, so that a table in order of arrival
@@ -150,7 +150,7 @@ def ingest_notifications(
     table: str,
 ) -> None:
     """Process one micro-batch of notifications (see the module docstring)."""
-    _write_batch(bad_bodies(events), lake.bad_bodies, batch_id)
+    write_batch(bad_bodies(events), lake.bad_bodies, batch_id)
     current = _resolve(spark, ev.arrival_keys(events), batch_id, uploads, lake)
     seen = spark.read.schema(f"{VERSION_SCHEMA}, batch BIGINT").parquet(lake.versions)
     earlier = written(
@@ -161,9 +161,9 @@ def ingest_notifications(
         "earlier-versions",
     )
     new = written(current.filter(F.col("file_id").isNotNull()).join(earlier, "file_id", "left_anti"), "new-uploads")
-    staged = _write_batch(staged_uploads(_content_of(uploads, new)), lake.staged, batch_id)
-    _write_batch(manifests.quarantine_manifest(staged.select(*VERDICT_COLUMNS)), lake.quarantine, batch_id)
-    _write_batch(file_reads(staged).hint("rebalance", "sample_id"), lake.curated, batch_id, "sample_id")
+    staged = write_batch(staged_uploads(content_of(uploads, new)), lake.staged, batch_id)
+    write_batch(manifests.quarantine_manifest(staged.select(*VERDICT_COLUMNS)), lake.quarantine, batch_id)
+    write_batch(file_reads(staged).hint("rebalance", "sample_id"), lake.curated, batch_id, "sample_id")
     replaced = earlier.filter(F.col("file_id") != F.col("current_id")).select("file_id")
     replaced.write.mode("append").parquet(lake.superseded)
     samples = staged.filter(F.col("read_count") > 0).select(sample_id(F.col("path"))).distinct().coalesce(1)
