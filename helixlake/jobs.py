@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from helixlake.functions.paths import sample_id, sample_part
 from helixlake.operators import aggregates as agg
-from helixlake.operators import manifests, profiles, reports
+from helixlake.operators import manifests, profiles, relatedness, reports
 from helixlake.operators import validation as val
 from helixlake.operators.curation import CURATED_COLUMNS, classify_reads, curated_reads
+from helixlake.operators.lanes import find_adapters
 from helixlake.operators.sizing import written
 from helixlake.plans import catalog, warehouse
 from helixlake.plans.ingest import Lake, ingest, stage, write_curated
+from helixlake.plans.run_ingest import RUN_READ_COLUMNS, ingest_lanes, split_lanes
 from helixlake.plans.workspace import run_folder, table_name
 from helixlake.sources import events as ev
 from helixlake.sources import fastq, inventory, processed, tables
@@ -344,6 +346,37 @@ def latest_file_sample_gc(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Lanes not yet split by sample -------------------------------------------------
+
+def demultiplex_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The sample of every read of a shared lane, by barcode; also writes the samples' FASTQ files."""
+    return split_lanes(spark, tables.run_reads(spark, folder), tables.run_sheet(spark, folder), run_folder(spark, "lanes"))
+
+
+def adapter_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The adapter sequences that reads of each lane run into."""
+    return find_adapters(tables.run_reads(spark, folder))
+
+
+def _lane_reads(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_lanes(spark, tables.run_reads(spark, folder), tables.run_sheet(spark, folder), run_folder(spark, "lane-reads"))
+
+
+def ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads of shared lanes, assigned to samples, cut and published."""
+    return _lane_reads(spark, folder).select(*RUN_READ_COLUMNS)
+
+
+def sample_relatedness(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples of shared lanes that are alike, or said to be of one subject, to find swapped ones."""
+    return relatedness.related_samples(_lane_reads(spark, folder), tables.run_sheet(spark, folder))
+
+
+def read_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of reads of one library where the end of one continues in the start of the other."""
+    return relatedness.read_overlaps(_lane_reads(spark, folder))
+
+
 # Summary table -----------------------------------------------------------------
 
 def _loaded_summary(spark: SparkSession, folder: str) -> tuple[str, Lake]:

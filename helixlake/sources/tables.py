@@ -8,6 +8,8 @@ SEQ_FILES = "seq_files"
 ARRIVAL_EVENTS = "arrival_events"
 OBJECT_INVENTORY = "object_inventory"
 PROCESSED_CSV = "processed_csv"
+RUN_READS = "run_reads"
+RUN_SHEET = "run_sheet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +35,13 @@ def object_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def processed_csv(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file of the processed zone: file_id, path, modified, content."""
     return read_table(spark, folder, PROCESSED_CSV)
+
+
+def run_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per read of a lane not yet split by sample: read_key, run_id, lane, barcode, sequence, quality_scores."""
+    return read_table(spark, folder, RUN_READS)
+
+
+def run_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line of the runs' sheets: line_id, run_id, lane, barcode, sample_id, subject_id, bucket, path."""
+    return read_table(spark, folder, RUN_SHEET)
