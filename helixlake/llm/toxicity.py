@@ -28,6 +28,8 @@ from helixlake.sources.tables import read_table
 
 TOKEN = re.compile(r"[^\W\d_]+")
 STEM = 4
+LINEAR = 20.0
+BINS = 401
 
 SCORES = (
     "doc_id long, score double, "
@@ -51,8 +53,8 @@ class ToxicityModel:
 def segments(hits: list[tuple[int, float]], background: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments as (first hit, last hit, score), left to right.
 
-    ``hits`` are (token position, positive score) in order; every other token
-    costs ``background``. Each segment points back to the nearest one that
+    ``hits`` are (token position, score) in order; every other token costs
+    ``background``. Each segment points back to the nearest one that
     starts lower, so the scan is linear in the number of hits.
     """
     found: list[tuple[int, int, float, float, int]] = []
@@ -62,6 +64,8 @@ def segments(hits: list[tuple[int, float]], background: float) -> list[tuple[int
         reached = position + 1
         first, low = k, total
         total += score
+        if score <= 0:
+            continue
         j = len(found) - 1
         while j >= 0:
             if found[j][2] >= low:
@@ -93,6 +97,11 @@ def _evidence(tokens: list[str], model: ToxicityModel) -> tuple[float, list[tupl
     return total, kept
 
 
+def _grade(evidence: float) -> float:
+    """The evidence as it enters the calibration: in full at first, then ever more slowly, so that no two texts need tie."""
+    return evidence if evidence <= LINEAR else LINEAR + math.log(evidence / LINEAR)
+
+
 def _tokens(text: str | None) -> list[str]:
     """The lower-cased letter runs of a text, one for each run of the text as written."""
     if not text:
@@ -159,7 +168,6 @@ def fit(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_tokens: int = 20_000,
     prior_share: float = 0.1,
     significance: float = 3.0,
     min_odds: float = 1.0,
@@ -171,8 +179,9 @@ def fit(
     hash of doc_id; that bounds the ids broadcast to find them, so the corpus
     is scanned once and never shuffled. The Dirichlet prior weighs ``prior_share`` of the counts
     themselves. Tokens enter the model when their log-odds are at least
-    ``min_odds`` and ``significance`` standard deviations above zero, the most
-    significant ``max_tokens`` of them. Without a toxic or a clean example every
+    ``min_odds`` and ``significance`` standard deviations away from zero, on either
+    side. All others cost ``background``, or more where telling words are so common that
+    clean text would rise on average. Without a toxic or a clean example every
     text scores the share of toxic labels seen.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -198,10 +207,9 @@ def fit(
         _token_counts(examples)
         .withColumn("odds", odds)
         .withColumn("z", F.col("odds") / F.sqrt(1 / in_toxic + 1 / in_clean))
-        .where((F.col("odds") >= min_odds) & (F.col("z") >= significance))
+        .where((F.abs("odds") >= min_odds) & (F.abs("z") >= significance))
         .withColumn("share", in_clean / (clean + spread))
         .orderBy(F.desc("z"), "token")
-        .limit(max_tokens)
         .select("token", "odds", "share")
         .collect()
     )
@@ -210,6 +218,8 @@ def fit(
     per_token = np.array([r.share for r in scored]) * (toxic + clean) / max(tokens, 1)
     per_token *= min(1.0, 0.5 / max(per_token.sum(), 1e-12))
     odds_values = np.array([r.odds for r in scored])
+    rise = float((per_token * np.maximum(odds_values, 0)).sum())
+    background = max(background, (rise + float((per_token * odds_values).sum())) / (1 - per_token.sum()))
     decay = _decay(per_token, odds_values, background) if scored else 1.0
     space = float((per_token * np.exp(decay * odds_values)).sum()) if scored else 1.0
     raw = ToxicityModel(weights, stems, background, decay, max(space, 1e-9), 0.0, 0.0)
@@ -217,7 +227,7 @@ def fit(
     def make():
         def count(batch: pa.RecordBatch) -> dict:
             bins = Counter(
-                (min(round(_evidence(_tokens(text), raw)[0] * 4), 400), label)
+                (round(_grade(_evidence(_tokens(text), raw)[0]) * 4), label)
                 for text, label in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic")), strict=True)
             )
             keys = list(bins)
@@ -230,11 +240,10 @@ def fit(
         return count
 
     bins = map_batches(examples, make, "bin int, toxic int, docs long").groupBy("bin", "toxic").agg(F.sum("docs").alias("docs")).collect()
-    x = np.arange(401) / 4
-    by_label = np.zeros((2, 401))
+    by_label = np.zeros((2, BINS))
     for r in bins:
         by_label[r.toxic, r.bin] += r.docs
-    intercept, slope = _logistic(np.minimum(x, 20.0), by_label[1], by_label[0])
+    intercept, slope = _logistic(np.arange(BINS) / 4, by_label[1], by_label[0])
     return ToxicityModel(weights, stems, background, decay, raw.space, intercept, slope)
 
 
@@ -252,7 +261,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores, passages = [], []
             for text in batch.column("text").to_pylist():
                 total, kept = _evidence(_tokens(text), model)
-                scores.append(1 / (1 + math.exp(-(model.intercept + model.slope * min(total, 20.0)))))
+                scores.append(1 / (1 + math.exp(-(model.intercept + model.slope * _grade(total)))))
                 spans = [m.span() for m in TOKEN.finditer(text)] if kept else []
                 passages.append(
                     [{"start": spans[a][0], "end": spans[b][1], "score": s, "expected": e} for a, b, s, e in kept]
@@ -300,7 +309,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        evidence = texts.map(lambda t: _evidence(_tokens(t), model)[0])
-        return model.intercept + model.slope * evidence.clip(upper=20.0) < 0
+        evidence = texts.map(lambda t: _grade(_evidence(_tokens(t), model)[0]))
+        return model.intercept + model.slope * evidence < 0
 
     return docs.where(clean("text"))

@@ -22,8 +22,8 @@ def _best_segments(scores: list[float], start: int = 0) -> list[tuple[int, int,
 def test_segments_equal_their_definition():
     source = random.Random(3)
     for _ in range(150):
-        scores = [source.uniform(0.1, 2) if source.random() < 0.3 else -0.4 for _ in range(source.randint(1, 25))]
-        hits = [(i, s) for i, s in enumerate(scores) if s > 0]
+        scores = [source.uniform(-1, 2) if source.random() < 0.4 else -0.4 for _ in range(source.randint(1, 25))]
+        hits = [(i, s) for i, s in enumerate(scores) if s != -0.4]
         found = [(hits[a][0], hits[b][0], pytest.approx(s)) for a, b, s in toxicity.segments(hits, 0.4)]
         assert found == _best_segments(scores)
 
@@ -70,6 +70,24 @@ def test_toxic_passages_are_located_in_odd_rows(spark):
     assert all(r.score < 0.5 and r.passages == [] for r in found if r.doc_id != 1)
 
 
+def test_telling_words_that_are_common_in_clean_texts(spark):
+    """Every toxic text holds eight made-up words, each of which a tenth of the clean texts holds too."""
+    source = random.Random(6)
+    telling = [f"grob{x}" for x in "abcdefgh"]
+    rows, labels = [], []
+    for n in range(2000):
+        toxic = n % 5 == 0
+        text = source.choices([f"word{k}" for k in "abcdefghijklmnopqrstuvwxyz"], k=40)
+        text[10:10] = telling if toxic else [t for t in telling if source.random() < 0.1]
+        rows.append((n, " ".join(text)))
+        labels.append((n, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int").where("doc_id % 2 = 0"))
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.score(docs, model).collect()}
+    assert sum(found[n] for n, toxic in labels if toxic) >= 390
+    assert sum(found[n] for n, toxic in labels if not toxic) <= 10
+
+
 def test_toxicity_without_examples_of_both_classes(spark):
     docs, labels = _training(spark)
     for some in (labels.limit(0), labels.where("toxic = 0")):
