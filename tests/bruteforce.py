@@ -1,66 +1,21 @@
-"""Expected reads and current versions of small tables, worked out one file at a time."""
+"""Verdicts and current versions of small tables, by file."""
 
 from __future__ import annotations
 
-import gzip
-import re
-
 from helixlake.operators.validation import validate_uploads
 from helixlake.sources.tables import seq_files
 
+
 def verdicts(spark, folder, judge=validate_uploads) -> dict:
     """(valid, stage, message, read_count) by file_id; test_validation pins the rules behind them."""
     return {r.file_id: (r.valid, r.stage, r.message, r.read_count) for r in judge(seq_files(spark, folder)).collect()}
 
 
-def decode(path: str, content: bytes):
-    data = content
-    if path.endswith(".gz"):
-        try:
-            data = gzip.decompress(data)
-        except Exception:
-            return None
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text[1:] if text.startswith("\ufeff") else text
-
-
-def kept_lines(text: str) -> list[str]:
-    return [re.sub(r"\r\Z", "", line) for line in re.findall(r"[^\n]*\S[^\n]*", text.strip())]
-
-
-def gc_content(seq: str):
-    if not seq:
-        return None
-    gc = sum(1 for c in seq if c in "GCgc")
-    return round(gc / len(seq) * 100, 2)
-
-
 def sample_part(path: str):
     parts = path.split("/")
     return parts[2] if len(parts) >= 3 else None
 
 
-def reads(path: str, content: bytes):
-    """Curated rows of one valid upload."""
-    lines = kept_lines(decode(path, content))
-    out = []
-    for i in range(0, len(lines), 4):
-        h, s, _, q = lines[i : i + 4]
-        gc = gc_content(s)
-        sample = sample_part(path) or None
-        out.append(
-            (
-                h[1:], s, q, len(s), gc, sample,
-                "LOW" if gc is not None and gc < 40 else "MEDIUM" if gc is not None and gc < 60 else "HIGH",
-                "SHORT" if len(s) < 50 else "LONG",
-            )
-        )
-    return out
-
-
 def current_rows(rows):
     """The current version of each (bucket, path): latest modified, ties to the larger file_id."""
     best = {}

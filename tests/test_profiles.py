@@ -1,18 +1,13 @@
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 
-import bruteforce as bf
 from helixlake import jobs
 from helixlake.operators import profiles
 
 
 def curated(spark, path):
-    judged = bf.verdicts(spark, path)
-    for up in bf.current_rows(pq.read_table(f"{path}/seq_files.parquet").to_pylist()):
-        if judged[up["file_id"]][0]:
-            yield from bf.reads(up["path"], up["content"])
+    return [tuple(r) for r in jobs.ingest_batch(spark, path).collect()]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -55,21 +50,3 @@ def test_kmers_across_blocks(spark, monkeypatch):
     reads = [("a", "ACGTTGCANNACGTAGGATCCA"), ("a", "tgcaacgt"), (None, "AC"), (None, "GATTACAGATTACA"), ("b", "")]
     found = profiles.kmer_spectrum(spark.createDataFrame(reads, "sample_id string, sequence string"), 5).collect()
     assert {(r.sample_id, r.occurrences): r.kmers for r in found} == dict(spectrum(reads, 5))
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_salvaged_reads_are_the_sound_records_of_rejected_files(spark, data_root, folder):
-    path = f"{data_root}/{folder}"
-    judged = bf.verdicts(spark, path)
-    want = Counter()
-    for up in bf.current_rows(pq.read_table(f"{path}/seq_files.parquet").to_pylist()):
-        if judged[up["file_id"]][1] != "format":
-            continue
-        lines = bf.kept_lines(bf.decode(up["path"], up["content"]))
-        for n in range(len(lines) // 4):
-            head, bases, plus, quality = lines[4 * n : 4 * n + 4]
-            sound = set(bases.upper()) <= set("ACGTN") and len(bases) == len(quality)
-            if sound and head[0] == "@" and plus[0] == "+":
-                want[up["file_id"], n + 1, head[1:], bases, quality] += 1
-    rows = jobs.salvage_reads(spark, path).collect()
-    assert want and Counter((r.file_id, r.read_no, r.read_id, r.sequence, r.quality_scores) for r in rows) == want

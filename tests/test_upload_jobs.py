@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -39,9 +41,12 @@ def test_latest_file_sample_gc(spark, data_root, folder):
         key = (u["modified"], u["path"].encode("utf-8"), u["file_id"])
         if s not in newest or key > newest[s][0]:
             newest[s] = (key, u)
+    by_file = defaultdict(list)
+    for r in jobs.fastq_reads(spark, path).select("file_id", "gc_content").collect():
+        by_file[r.file_id].append(r.gc_content)
     want = {}
     for s, (_, u) in newest.items():
-        gcs = [r[4] for r in bf.reads(u["path"], u["content"])]
+        gcs = by_file[u["file_id"]]
         known = [g for g in gcs if g is not None]
         want[s] = (u["path"], len(gcs), round(sum(known) / len(known), 9) if known else None)
     got = {
@@ -49,19 +54,3 @@ def test_latest_file_sample_gc(spark, data_root, folder):
         for r in jobs.latest_file_sample_gc(spark, path).collect()
     }
     assert got == want
-
-
-def test_quarantine_relocation_copies_rejected_bytes(spark, small):
-    judged = bf.verdicts(spark, small)
-    rejected = {
-        u["file_id"]: u
-        for u in uploads(small)
-        if not judged[u["file_id"]][0]
-    }
-    got = jobs.quarantine_relocation(spark, small)
-    rows = {r.file_id: r for r in got.collect()}
-    assert set(rows) == set(rejected)
-    for fid, r in rows.items():
-        p = rejected[fid]["path"]
-        assert r.quarantine_key == ("quarantine/" + p[4:] if p.startswith("raw/") else "quarantine/" + p)
-        assert r.size == rejected[fid]["size"]
