@@ -32,6 +32,7 @@ from helixlake.sources.uploads import current_uploads, spread
 RUN_DATE = dt.date(2026, 7, 1)
 MONTHLY_RUNS = [dt.date(2025 + m // 12, m % 12 + 1, 1) for m in range(1, 19)]
 TIER_AS_OF = dt.date(2026, 7, 1)
+FORECAST_UNTIL = dt.date(2026, 9, 29)
 INCREMENTAL_CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 HIGH_GC_ABOVE = 50.0
 
@@ -346,6 +347,12 @@ def latest_file_sample_gc(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and lane: files planned, delivered and rejected, and the yield and quality of the rest."""
+    staged = val.staged_uploads(current_uploads(spread(_uploads(spark, folder))))
+    return reports.delivery_report(tables.run_sheet(spark, folder), written(agg.file_quality(staged), "file-quality"))
+
+
 # Lanes not yet split by sample -------------------------------------------------
 
 def demultiplex_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,6 +502,11 @@ def tier_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tier_bytes_report(storage_tier_report(spark, folder))
 
 
+def tier_bytes_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw objects and bytes due in each storage tier on every day, past and coming."""
+    return reports.tier_bytes_timeline(_objects(spark, folder), FORECAST_UNTIL)
+
+
 def inventory_zone_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Objects, bytes and newest change per bucket and zone."""
     return reports.inventory_zone_usage(_objects(spark, folder))

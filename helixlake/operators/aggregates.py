@@ -151,6 +151,20 @@ def file_read_totals(staged: DataFrame) -> DataFrame:
     return t.select("file_id", "path", "valid", "sample_id", "t.*")
 
 
+def file_quality(staged: DataFrame) -> DataFrame:
+    """bucket, path, valid, read_count, bases, good_bases (quality of 30 and more) of every file, summed inside its own row."""
+    qualities = F.transform("records", lambda r: r["quality_scores"])
+    sums = F.aggregate(
+        qualities,
+        F.struct(F.lit(0).cast("long").alias("bases"), F.lit(0).cast("long").alias("good_bases")),
+        lambda total, q: F.struct(
+            (total["bases"] + F.length(q)).alias("bases"),
+            (total["good_bases"] + F.length(F.regexp_replace(q, r"[\x00->]", ""))).alias("good_bases"),
+        ),
+    )
+    return staged.select("bucket", "path", "valid", "read_count", sums.alias("sums")).select("bucket", "path", "valid", "read_count", "sums.*")
+
+
 def _with_reads(totals: DataFrame) -> DataFrame:
     return totals.filter(F.col("reads") > 0)
 

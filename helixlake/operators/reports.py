@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from helixlake.functions.events import is_created
@@ -154,6 +154,55 @@ def tier_bytes_report(tiers: DataFrame) -> DataFrame:
     )
 
 
+def tier_bytes_timeline(objects: DataFrame, last_day: dt.date) -> DataFrame:
+    """bucket, day, due_tier, objects, bytes: what is due in each tier on every UTC day up to ``last_day``.
+
+    An object enters a tier on one day and leaves it on another. Only those changes are
+    summed, at most six per object however long it lies there, and running totals over
+    the days of change give every day between them. Days to come are a forecast in which
+    no object comes or goes.
+    """
+    since = F.date_from_unix_date(F.floor(F.unix_micros("last_modified") / F.lit(MICROS_PER_DAY)).cast("int"))
+    raw = objects.filter(F.col("key").startswith(RAW_PREFIX)).select("bucket", "size", since.alias("since"))
+    starts = [(None, 0), *((tier, age) for age, tier in sorted(RAW_TIER_RULES))]
+    ends = [*(age for _, age in starts[1:]), None]
+    change = lambda tier, age, sign: F.struct(F.lit(tier).cast("string").alias("due_tier"), F.date_add("since", age).alias("day"), F.lit(sign).alias("sign"))
+    changes = [change(tier, age, 1) for tier, age in starts] + [change(tier, end, -1) for (tier, _), end in zip(starts, ends, strict=True) if end]
+    sums = (
+        raw.select("bucket", "size", F.inline(F.array(*changes)))
+        .filter(F.col("day") <= last_day)
+        .groupBy("bucket", "due_tier", "day")
+        .agg(F.sum("sign").alias("objects"), F.sum(F.col("sign") * F.col("size")).alias("bytes"))
+    )
+    days = Window.partitionBy("bucket", "due_tier").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(last_day))
+    totals = sums.select(
+        "bucket", "due_tier", "day", until.alias("until"), F.sum("objects").over(days).alias("objects"), F.sum("bytes").over(days).alias("bytes")
+    )
+    return totals.filter("objects > 0").select(
+        "bucket", F.explode(F.sequence("day", "until")).alias("day"), "due_tier", "objects", F.col("bytes").cast("long").alias("bytes")
+    )
+
+
+def delivery_report(sheet: DataFrame, files: DataFrame) -> DataFrame:
+    """run_id, lane, planned, delivered, rejected, reads, q30_percent of the files that the runs' sheets plan.
+
+    ``files`` has a row per current upload: bucket, path, valid, read_count, bases and
+    good_bases. A file counts once in each lane that plans it. Uploads that no sheet plans
+    make up one more row without run and lane.
+    """
+    planned = sheet.filter("bucket is not null and path is not null").select("run_id", "lane", "bucket", "path").distinct()
+    matched = planned.withColumn("planned", F.lit(1)).join(files, ["bucket", "path"], "left")
+    others = files.join(planned, ["bucket", "path"], "left_anti").withColumn("planned", F.lit(0))
+    return matched.unionByName(others, allowMissingColumns=True).groupBy("run_id", "lane").agg(
+        F.sum("planned").alias("planned"),
+        F.count("valid").alias("delivered"),
+        F.count_if(~F.col("valid")).alias("rejected"),
+        F.coalesce(F.sum("read_count"), F.lit(0)).alias("reads"),
+        (F.try_divide(F.sum("good_bases").cast("double"), F.sum("bases").cast("double")) * 100).alias("q30_percent"),
+    )
+
+
 def inventory_zone_usage(objects: DataFrame) -> DataFrame:
     """objects, bytes and newest change per bucket and top-level zone."""
     return objects.groupBy("bucket", zone(F.col("key")).alias("zone")).agg(

@@ -7,6 +7,8 @@ import pytest
 
 import bruteforce as bf
 from helixlake import jobs
+from helixlake.operators.aggregates import file_quality
+from helixlake.operators.reports import delivery_report
 
 
 def uploads(folder):
@@ -109,3 +111,43 @@ def test_duplicate_content_report(spark, data_root, folder):
     got = Counter(tuple(r) for r in jobs.duplicate_content_report(spark, path).collect())
     assert got == want
     assert sum(want.values()) > 0 or folder == "odd"
+
+
+def test_tier_timeline_equals_a_count_of_every_day(spark, odd):
+    last = dt.date(2026, 9, 29)
+    want = Counter()
+    objects = jobs.storage_tier_report(spark, odd).filter("key like 'raw/%'").collect()
+    for o in objects:
+        first = jobs.TIER_AS_OF - dt.timedelta(days=o.age_days)
+        for age in range((last - first).days + 1):
+            key = o.bucket, first + dt.timedelta(days=age), "GLACIER" if age >= 90 else "STANDARD_IA" if age >= 30 else None
+            want[key, "objects"] += 1
+            want[key, "bytes"] += o.size
+    found = jobs.tier_bytes_timeline(spark, odd).collect()
+    got = {((r.bucket, r.day, r.due_tier), c): r[c] for r in found for c in ("objects", "bytes")}
+    assert len(objects) > 20 and len(found) * 2 == len(got)
+    assert got == {(key, c): want[key, c] for key, _ in want for c in ("objects", "bytes")}
+
+
+def test_delivery_of_planned_files(spark):
+    sheet = [
+        ("r", 1, "b", "x"), ("r", 1, "b", "x"), ("r", 1, "b", "bad"), ("r", 1, "b", "gone"), ("r", 2, "b", "x"), ("r", 2, "c", "y"),
+        ("r", 3, "b", "gone"), ("r", 4, None, None),
+    ]
+    files = [("b", "x", True, 2, 8, 6), ("b", "bad", False, None, None, None), ("c", "y", True, 1, 8, 0), ("c", "x", True, 0, 0, 0)]
+    found = delivery_report(
+        spark.createDataFrame(sheet, "run_id string, lane int, bucket string, path string"),
+        spark.createDataFrame(files, "bucket string, path string, valid boolean, read_count long, bases long, good_bases long"),
+    )
+    assert {(r.run_id, r.lane): tuple(r)[2:] for r in found.collect()} == {
+        ("r", 1): (3, 2, 1, 2, 75.0), ("r", 2): (2, 2, 0, 3, 37.5), ("r", 3): (1, 0, 0, 0, None), (None, None): (0, 1, 0, 0, None),
+    }
+
+
+def test_good_bases_of_valid_files(spark):
+    records = [(1, "@", "ACGT", "+", "?>~!"), (2, "@", "A", "+", "I")]
+    kind = "array<struct<read_no:long,header:string,sequence:string,separator:string,quality_scores:string>>"
+    staged = spark.createDataFrame(
+        [("b", "x", True, 2, records), ("b", "y", False, None, None)], f"bucket string, path string, valid boolean, read_count long, records {kind}"
+    )
+    assert [tuple(r) for r in file_quality(staged).orderBy("path").collect()] == [("b", "x", True, 2, 5, 3), ("b", "y", False, None, None, None)]
