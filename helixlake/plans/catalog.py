@@ -39,6 +39,24 @@ def _partition(column: str, value: str | None) -> str:
     return f"{column} = {_quote('__HIVE_DEFAULT_PARTITION__' if value is None else value)}"
 
 
+def _alter_partitions(spark: SparkSession, table: str, change: str, within: str, samples: DataFrame) -> None:
+    """Add or drop the partitions of ``samples`` (one column), many to a statement. Only their names come to the driver."""
+    between = ", " if change.startswith("DROP") else " "
+    names = samples.coalesce(1).toLocalIterator()
+    while some := list(itertools.islice(names, PARTITIONS_PER_STATEMENT)):
+        specs = between.join(f"PARTITION ({within}{_partition('sample_id', name)})" for (name,) in some)
+        spark.sql(f"ALTER TABLE {table} {change} {specs}")
+
+
+def register_samples(spark: SparkSession, table: str, path: str, written: DataFrame, emptied: DataFrame) -> None:
+    """Bring the partitions of the rebuilt samples in line with the folder, without listing those of the others."""
+    if not spark.catalog.tableExists(table):
+        return register_curated(spark, table, path)
+    _alter_partitions(spark, table, "ADD IF NOT EXISTS", "", written)
+    _alter_partitions(spark, table, "DROP IF EXISTS", "", emptied)
+    spark.catalog.refreshTable(table)
+
+
 def register_stream(
     spark: SparkSession, table: str, curated: str, superseded: str, batch_id: int, samples: DataFrame
 ) -> None:
@@ -59,10 +77,7 @@ def register_stream(
         f"CREATE VIEW IF NOT EXISTS {table} AS SELECT file_id, read_no, {columns} FROM {files} "
         f"LEFT ANTI JOIN {replaced} USING (file_id)"
     )
-    names = samples.toLocalIterator()
-    while some := list(itertools.islice(names, PARTITIONS_PER_STATEMENT)):
-        specs = " ".join(f"PARTITION (batch = {batch_id}, {_partition('sample_id', name)})" for (name,) in some)
-        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {specs}")
+    _alter_partitions(spark, files, "ADD IF NOT EXISTS", f"batch = {batch_id}, ", samples)
     spark.catalog.refreshTable(files)
     spark.catalog.refreshTable(replaced)
 

@@ -170,21 +170,22 @@ def ingest(
         write_processed(reads, lake.processed, dynamic=incremental)
     write_curated(reads, lake.curated, dynamic=incremental)
     if incremental:
-        _clear_emptied(spark, staged, lake, write_csv)
-    if table:
+        rebuilt, emptied = _clear_emptied(spark, staged, lake, write_csv)
+        if table:
+            catalog.register_samples(spark, table, lake.curated, rebuilt, emptied)
+    elif table:
         catalog.register_curated(spark, table, lake.curated)
     return write_per_file(manifests.outcomes(staged.select(*VERDICT_COLUMNS)), lake.outcomes, incremental)
 
 
-def _clear_emptied(spark: SparkSession, staged: DataFrame, lake: Lake, write_csv: bool) -> None:
-    """Remove the partitions of rebuilt samples that have no valid read left."""
-    emptied = written(
-        staged.groupBy(sample_id(F.col("path")).alias("sample"))
-        .agg(F.coalesce(F.max("read_count"), F.lit(0)).alias("reads"))
-        .filter("reads = 0")
-        .select("sample"),
-        "emptied-samples",
+def _clear_emptied(spark: SparkSession, staged: DataFrame, lake: Lake, write_csv: bool) -> tuple[DataFrame, DataFrame]:
+    """Remove the partitions of rebuilt samples that have no valid read left; return the samples with reads and those without."""
+    samples = written(
+        staged.groupBy(sample_id(F.col("path")).alias("sample")).agg(F.coalesce(F.max("read_count"), F.lit(0)).alias("reads")),
+        "rebuilt-samples",
     )
+    emptied = samples.filter("reads = 0").select("sample")
     catalog.empty_partitions(spark, lake.curated, "parquet", "sample_id", emptied)
     if write_csv:
         catalog.empty_partitions(spark, lake.processed, "csv", "sample", emptied)
+    return samples.filter("reads > 0").select("sample"), emptied
