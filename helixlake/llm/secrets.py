@@ -46,9 +46,15 @@ LITERAL = (
     rf"""|(?P<bare>(?:[\w+/=.$-]++|(?<=\$)\{{{NAME}\}}|[!#%&*:?@\\^|~](?!{NAME}[\x20\t]*+[:=]))++))"""
 )
 VALUE = re.compile(LITERAL)
+#: A declared type between a name and its value, as in ``name: str = "value"``.
+TYPE = r"(?::[\x20\t]*+[A-Za-z_][\w.<>\[\]|?]*+[\x20\t]++(?==(?!=)))?+"
 PAIR = re.compile(
-    rf"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>{NAME})["'\]]{{0,2}}[\x20\t]*+(?::=|=>|=(?!=)|:(?!:|//))[\x20\t]*+{LITERAL}"""
+    rf"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>{NAME})["'\]]{{0,2}}[\x20\t]*+{TYPE}(?::=|=>|=(?!=)|:(?!:|//))[\x20\t]*+{LITERAL}"""
 )
+#: A further literal that is joined to the one before, by an operator or by standing next to it.
+JOINED = re.compile(rf"""["'][\x20\t]*+[+.]?[\x20\t]*+(?=["']){LITERAL}""")
+#: An XML element that holds nothing but text.
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.:-]*+)(?:\s[^<>]*+)?>\s*+(?P<value>[^<>\s]++)\s*+</")
 REFERENCE = re.compile(rf"\$(?:({NAME})|\{{({NAME})\}})")
 #: The lines around a key in PEM form, the only part of it with spaces.
 ARMOUR = re.compile(r"-----(?:BEGIN|END) [A-Z0-9 ]+-----")
@@ -70,17 +76,21 @@ def _randomness(literal: str) -> float:
 
 
 def pairs(text: str) -> list[tuple[str, str, int, int, bool]]:
-    """Assignments in order: target name, value, its start and end, and whether it is quoted."""
+    """Assignments, then XML elements, in order: target name, value, its start and end, and whether it is quoted."""
     found = []
     for m in PAIR.finditer(text):
         kind = m.lastgroup
-        found.append((m["name"], m[kind], *m.span(kind), kind != "bare"))
+        value, start, end = m[kind], *m.span(kind)
+        while kind != "bare" and (more := JOINED.match(text, end)):
+            value, end = value + more[more.lastgroup], more.end(more.lastgroup)
+        found.append((m["name"], value, start, end, kind != "bare"))
+    found += [(m["name"], m["value"], *m.span("value"), True) for m in ELEMENT.finditer(text)] if "</" in text else []
     return found
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
-    if "=" not in text and ":" not in text:
+    if "=" not in text and ":" not in text and "</" not in text:
         return []
     constants: dict[str, tuple[str, int, int]] = {}
     best: dict[tuple[int, int], float] = {}

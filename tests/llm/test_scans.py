@@ -130,3 +130,21 @@ def test_pages_keep_their_rows(spark, small):
     assert all(r.n_chars == len(r.text) and "<script" not in r.text for r in found)
     odd = spark.createDataFrame([(1, None, None, 1), (1, None, None, 1)], "page_id long, url string, html string, text int")
     assert [tuple(r) for r in page_text.extract(odd).collect()] == [(1, None, "", 0)] * 2
+
+
+def test_typed_joined_and_enclosed_literals():
+    """Credentials made up for the test; each stands between the marks, which are taken out of the text first."""
+    cases = [
+        'db_password: str = "«hunter2hunter2X9»"', 'private_key: str = "«Zx81kd02Lq77»"', 'const apiSecret: string = "«Zx81kd02Lq77»";',
+        'pwd: Optional[str] = \'«Zx81kd02Lq77»\'', "<password>«Zx81kd02Lq77»</password>", '<ns:authKey id="1"> «Zx81kd02Lq77»\n</ns:authKey>',
+        'client_secret = "«Zx81" + "kd02Lq77»"', "pwd = '«Zx81' 'kd02Lq77»'", 'auth_token = "«Zx81" . "kd02" . "Lq77»"',
+    ]
+    for case in cases:
+        start, end = case.index("«"), case.index("»") - 1
+        found = secrets.scan(case.replace("«", "").replace("»", ""))
+        assert any((a, b) == (start, end) for a, b, kind in found if kind == "literal") or any(
+            a <= start and b == end for a, b, _ in found
+        ), case
+    for clean in ('name: str = "Zx81kd02Lq77"', "<title>Zx81kd02Lq77</title>", 'label = "Zx81" + "kd02Lq77"', "a < b and c </ d"):
+        assert secrets.scan(clean) == [], clean
+    assert len(secrets.scan("<a " * 100_000 + "x" * 100_000)) == 0
