@@ -19,12 +19,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_batches(
-    frame: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str
+    frame: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str, at_once: int = 10_000
 ) -> DataFrame:
     """Turn each Arrow batch of ``frame`` into rows of ``schema`` (columns by name).
 
     ``make`` runs once per task and returns the function for its batches, so
-    models are unpacked once and caches live as long as the task.
+    models are unpacked once and caches live as long as the task. It gets at most
+    ``at_once`` rows at a time, which bounds the memory of functions with large results.
     """
     kind = StructType.fromDDL(schema)
     names = kind.names
@@ -32,8 +33,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            if batch.num_rows:
-                columns = work(batch)
+            for start in range(0, batch.num_rows, at_once):
+                columns = work(batch.slice(start, at_once))
                 yield pa.RecordBatch.from_arrays([_array(columns[n]) for n in names], names)
 
     return frame.mapInArrow(run, kind)

@@ -240,7 +240,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], with_ids: bool =
         return run
 
     schema = ENCODED + (", ids array<int>" if with_ids else "")
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), make, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), make, schema, at_once=1_000)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -183,7 +183,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
         return run
 
-    return map_batches(docs, make, "doc_id long, n_shingles long, same binary, signature array<long>")
+    return map_batches(docs, make, "doc_id long, n_shingles long, same binary, signature array<long>", at_once=1_000)
 
 
 def least_matches(similarity: float) -> int:
