@@ -1,11 +1,13 @@
 """Near-duplicate detection by a signature-coordinate inverted join.
 
-Each document's set of word shingles gets a MinHash signature. Signatures are
-posted under their coordinate values, and documents that agree on enough
-coordinates become candidates. Prefix filtering keeps the lists short: with k
-coordinates and at least t agreements asked for, two such documents must share
-one of the k-t+1 rarest values of each, so the most common values are never
-posted. Candidates are confirmed on their full sets.
+Each document's set of word shingles gets a MinHash signature. Documents are
+posted under the values of its first coordinates. Prefix filtering keeps the
+lists short: with k coordinates and at least t agreements asked for, two such
+documents must share one of the k-t+1 rarest values of each, so the most common
+values are never posted. Documents that meet in a list become candidates if they
+agree on enough of all coordinates, of which a posting carries one byte each:
+enough to tell texts of one template from near copies. Candidates are confirmed
+on their full sets.
 
 Inside a list, and inside a group of candidates, documents are linked by a
 breadth-first search that compares each of them only with those not yet linked.
@@ -28,7 +30,9 @@ from pyspark.sql import functions as F
 from helixlake.llm.batches import Workspace, documents, map_batches, runs
 from helixlake.llm.components import connected_components
 
+#: Coordinates that documents are posted under, and those that count agreements.
 COORDINATES = 24
+COMPARED = 128
 MISSED = 1e-5
 LIST_BLOCK = 2_000
 GROUP_BLOCK = 1_000_000
@@ -39,6 +43,7 @@ _BYTES = _random.integers(1, 1 << 63, 256, np.uint64)
 _BYTES[65:91] = _BYTES[97:123]
 _ODD = _random.integers(1, 1 << 62, COORDINATES + 16, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(1, 1 << 63, COORDINATES, np.uint64)
+_COMPARED_ODD, _COMPARED_SHIFTS = (_random.integers(1, 1 << 62, (2, COMPARED - COORDINATES, 1), np.uint64) * np.uint64(2)) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BASE, _BASE_INVERSE = 0x5851F42D4C957F2D, pow(0x5851F42D4C957F2D, -1, 1 << 64)
@@ -103,6 +108,14 @@ def signature(values: np.ndarray) -> np.ndarray:
     return np.array([_mixed((values * a + b).min(keepdims=True))[0] for a, b in zip(_ODD, _SHIFTS, strict=False)])
 
 
+def compared_bytes(values: np.ndarray, posted: np.ndarray) -> bytes:
+    """One byte of every coordinate: of those in ``posted``, then of the others that only count agreements."""
+    least = np.full(COMPARED - COORDINATES, np.iinfo(np.uint64).max, np.uint64)
+    for start in range(0, len(values), 1024):
+        np.minimum(least, (values[start : start + 1024] * _COMPARED_ODD + _COMPARED_SHIFTS).min(axis=1), out=least)
+    return np.concatenate([posted, _mixed(least)]).astype(np.uint8).tobytes()
+
+
 def linked_groups(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """The first member of each item's group, where ``linked(i, others)`` marks the others that i links to."""
     group = np.full(count, -1)
@@ -168,39 +181,44 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
         held: dict[int, np.ndarray] = {}
 
         def run(batch: pa.RecordBatch) -> dict:
-            sizes, digests, signatures = [], [], []
+            sizes, digests, signatures, compared = [], [], [], []
             for text in batch.column("text").to_pylist():
                 values = shingles(text, width, held)
                 sizes.append(len(values))
                 digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values) else None)
-                signatures.append(signature(values).astype(np.int64) if len(values) else None)
+                posted = signature(values) if len(values) else None
+                signatures.append(posted if posted is None else posted.astype(np.int64))
+                compared.append(posted if posted is None else compared_bytes(values, posted))
             return {
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array(sizes, pa.int64()),
                 "same": pa.array(digests, pa.binary()),
                 "signature": pa.array(signatures, pa.list_(pa.int64())),
+                "compared": pa.array(compared, pa.binary()),
             }
 
         return run
 
-    return map_batches(docs, make, "doc_id long, n_shingles long, same binary, signature array<long>", at_once=1_000)
+    columns = "doc_id long, n_shingles long, same binary, signature array<long>, compared binary"
+    return map_batches(docs, make, columns, at_once=1_000)
 
 
-def least_matches(similarity: float) -> int:
+def least_matches(similarity: float, coordinates: int = COORDINATES) -> int:
     """The agreements to ask for so that at most a share ``MISSED`` of the pairs with this similarity has fewer.
 
-    One is the least; below a similarity of about 0.4 more pairs than that share have none.
+    One is the least; with 24 coordinates and a similarity below about 0.4, more pairs than that share have none.
     """
     missed = 0.0
-    for matches in range(COORDINATES):
-        missed += math.comb(COORDINATES, matches) * similarity**matches * (1 - similarity) ** (COORDINATES - matches)
+    for matches in range(coordinates):
+        missed += math.comb(coordinates, matches) * similarity**matches * (1 - similarity) ** (coordinates - matches)
         if missed > MISSED:
             return max(matches, 1)
-    return COORDINATES
+    return coordinates
 
 
-def _candidates(sets: DataFrame, matches: int) -> DataFrame:
-    """Links between documents whose signatures agree on at least ``matches`` coordinates."""
+def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents whose signatures agree as often as those of texts with this similarity."""
+    matches, agreements = least_matches(similarity), least_matches(similarity, COMPARED)
     values = sets.select("doc_id", F.explode("signature").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     rarest = (
@@ -211,16 +229,16 @@ def _candidates(sets: DataFrame, matches: int) -> DataFrame:
         .select("doc_id", F.slice("values", F.lit(1), F.size("values") - matches + 1).alias("values"))
     )
     postings = (
-        sets.select("doc_id", "signature")
+        sets.select("doc_id", "compared")
         .join(rarest, "doc_id")
-        .select("doc_id", "signature", F.explode("values").alias("posted"))
+        .select("doc_id", "compared", F.explode("values").alias("posted"))
         .withColumn("pair", F.explode(_pairs_of_blocks("doc_id", F.ceil(F.col("posted.holders") / LIST_BLOCK))))
-        .select(F.xxhash64("posted.value", "pair.x", "pair.y").alias("list"), "doc_id", "signature")
+        .select(F.xxhash64("posted.value", "pair.x", "pair.y").alias("list"), "doc_id", "compared")
     )
 
     def agree(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        signatures = table.column("signature").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-        near = lambda i, others: (signatures[others] == signatures[i]).sum(axis=1) >= matches
+        compared = np.frombuffer(b"".join(table.column("compared").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        near = lambda i, others: np.count_nonzero(compared[others] == compared[i], axis=1) >= agreements
         return _links(table.column("doc_id").to_numpy(), linked_groups(table.num_rows, near))
 
     return _map_runs(postings, "list", agree)
@@ -277,10 +295,10 @@ def near_duplicates(docs: DataFrame, work: Workspace, width: int = 5, similarity
     sets = work.store(
         found.where("same is not null and doc_id is not null")
         .groupBy("same")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), *(F.first(c).alias(c) for c in ("signature", "compared"))),
         "sets",
     )
-    candidates = connected_components(_candidates(sets, least_matches(similarity)), work, "candidates")
+    candidates = connected_components(_candidates(sets, similarity), work, "candidates")
     groups = work.store(
         candidates.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "candidate-groups"
     )

@@ -149,3 +149,16 @@ def test_components_of_chains_and_stars(spark):
 
 def test_fewer_matches_are_asked_for_at_lower_similarity():
     assert [near_dedup.least_matches(s) for s in (0.2, 0.5, 0.75, 1.0)] == [1, 2, 8, 24]
+
+
+def test_texts_of_one_template_form_no_candidate_group(spark):
+    """Made-up pages that share half of their words: about a third alike, and linked with nothing."""
+    source = random.Random(3)
+    words = [f"w{n}" for n in range(5000)]
+    template = source.choices(words, k=100)
+    texts = {n: " ".join(template + source.choices(words, k=100)) for n in range(400)}
+    assert 0.3 < len(_shingles(texts[0]) & _shingles(texts[1])) / len(_shingles(texts[0]) | _shingles(texts[1])) < 0.36
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sets = near_dedup._signatures(docs, 5)
+    assert near_dedup._candidates(sets, 0.75).count() == 0
+    assert near_dedup._candidates(sets, 0.25).count() > 300
