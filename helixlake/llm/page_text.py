@@ -8,8 +8,12 @@ apart, list items with their marks, and table cells aligned in columns.
 
 from __future__ import annotations
 
+import itertools
 import re
 import unicodedata
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -60,6 +64,13 @@ IMPLIED_END = {
 }
 CLOSES_P = BLOCKS - {"html", "body", "caption", "legend", "option"}
 SCOPES = {"table", "td", "th", "caption", "button", "html"}
+#: End tags that also close cells and tables left open inside their element.
+ENDS_CELLS = set("tr table tbody thead tfoot body html".split())
+#: Tables inside this many others are laid out as plain blocks; browsers stop nesting elements at the same depth.
+NESTED_TABLES = 512
+#: The widest and tallest cell that HTML allows.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
+INTEGER = re.compile(r"[ \t\n\r\f]*([+-]?[0-9]{1,9})")
 UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
@@ -81,21 +92,30 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#page")
         self.open = [self.root]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.tables: list[Element] = []
+
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element named in ``tags`` stands; 0 if none is open."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def _cut(self, at: int) -> None:
+        """Close the elements from place ``at`` on."""
+        while len(self.open) > at:
+            self.places[self.open.pop().tag].pop()
 
     def _close(self, tags: set[str], scope: set[str]) -> None:
         """Close the nearest open element named in ``tags``, and again, up to an element of ``scope``."""
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in scope:
-                break
-            if self.open[at].tag in tags:
-                del self.open[at:]
+        limit = self._nearest(scope)
+        while (at := self._nearest(tags)) > limit:
+            self._cut(at)
 
     def _in_foreign(self) -> bool:
         return self.open[-1].foreign and self.open[-1].tag not in HTML_INSIDE
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         while tag in ENDS_FOREIGN and self._in_foreign():
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         if self._in_foreign():
             self._add(Element(tag, dict(attrs), foreign=True))
             return
@@ -104,34 +124,34 @@ class TreeBuilder(HTMLParser):
         if tag in IMPLIED_END:
             self._close(*IMPLIED_END[tag])
         elif self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         self._add(Element(tag, dict(attrs), foreign=tag in ("svg", "math")))
 
     def _add(self, element: Element) -> None:
         self.open[-1].content.append(element)
         if element.foreign or element.tag not in VOID:
+            self.places[element.tag].append(len(self.open))
             self.open.append(element)
+            if element.tag == "table" and len(self.places["table"]) <= NESTED_TABLES:
+                self.tables.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         """Only SVG and MathML elements are closed by a slash in their start tag."""
         self.handle_starttag(tag, attrs)
         if self.open[-1].foreign and self.open[-1].tag == tag:
-            self.open.pop()
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
             self.handle_starttag(tag, [])
             return
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-                return
-            if self.open[at].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot", "body", "html"):
-                return
+        at = self._nearest([tag])
+        if at and (tag in ENDS_CELLS or at >= self._nearest(("td", "th", "table"))):
+            self._cut(at)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and SPACES.sub("", data):
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         self.open[-1].content.append(data)
 
 
@@ -224,25 +244,74 @@ def _table_rows(table: Element) -> tuple[list[list[Element]], list]:
     return rows, others
 
 
-def _table(table: Element, depth: int) -> str:
+def _integer(element: Element, name: str, default: int) -> int:
+    """The number an attribute starts with."""
+    found = INTEGER.match(element.attributes.get(name) or "")
+    return int(found[1]) if found else default
+
+
+def _placed(rows: list[list[Element]]) -> list[list[tuple[int, int, Element]]]:
+    """Every row's cells with the columns they start at and end before; a cell of several rows keeps its columns in those below."""
+    held: dict[int, int] = {}
+    placed = []
+    for row in rows:
+        below = {column: left - 1 for column, left in held.items() if left > 1}
+        column = 0
+        cells = []
+        for cell in row:
+            while column in held:
+                column += 1
+            end = column + min(max(_integer(cell, "colspan", 1), 1), MOST_COLUMNS)
+            tall = _integer(cell, "rowspan", 1)
+            tall = MOST_ROWS if tall == 0 else min(max(tall, 1), MOST_ROWS)
+            if tall > 1:
+                below.update(dict.fromkeys(range(column, end), tall - 1))
+            cells.append((column, end, cell))
+            column = end
+        placed.append(cells)
+        held = below
+    return placed
+
+
+def _table(table: Element, tables: dict[int, str]) -> str:
     """A table's cells as aligned columns; a cell of several lines takes several."""
-    rows, _ = _table_rows(table)
-    cells = [[_render(c, depth + 1).split("\n") for c in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        widths.extend([0] * (len(row) - len(widths)))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(_width, cell))
-    lines = []
-    for row in cells:
-        for n in range(max(map(len, row), default=0)):
-            parts = [(cell[n] if n < len(cell) else "") for cell in row]
-            lines.append("  ".join(p + " " * (widths[k] - _width(p)) for k, p in enumerate(parts)).rstrip())
-    return "\n".join(lines)
-
-
-def _render(top: Element, depth: int = 0) -> str:
-    """The text of an element's content, walked without recursion except into tables."""
+    placed = _placed(_table_rows(table)[0])
+    starts = sorted({start for row in placed for start, _, _ in row})
+    rows = [[(bisect_left(starts, a), bisect_left(starts, b), _render(c, tables).split("\n")) for a, b, c in row] for row in placed]
+    widths = [0] * len(starts)
+    for start, end, lines in sorted((cell for row in rows for cell in row), key=lambda cell: cell[1] - cell[0]):
+        room = sum(widths[start:end]) + 2 * (end - start - 1)
+        widths[end - 1] += max(max(map(_width, lines)) - room, 0)
+    offsets = [0, *itertools.accumulate(w + 2 for w in widths)]
+    out = []
+    for row in rows:
+        for n in range(max((len(lines) for _, _, lines in row), default=0)):
+            line, used = [], 0
+            for start, _, lines in row:
+                if n < len(lines) and lines[n]:
+                    line.append(" " * (offsets[start] - used) + lines[n])
+                    used = offsets[start] + _width(lines[n])
+            out.append("".join(line).rstrip())
+    return "\n".join(out)
+
+
+def _labels(parent: Element) -> dict[int, str]:
+    """The marks of a list's visible items, by the item's identity."""
+    items = [c for c in parent.content if isinstance(c, Element) and c.tag == "li" and _shown(c)]
+    if parent.tag != "ol":
+        return {id(item): "- " for item in items}
+    step = -1 if "reversed" in parent.attributes else 1
+    number = _integer(parent, "start", len(items) if step < 0 else 1)
+    labels = {}
+    for item in items:
+        number = _integer(item, "value", number)
+        labels[id(item)] = f"{number}. "
+        number += step
+    return labels
+
+
+def _render(top: Element, tables: dict[int, str]) -> str:
+    """The text of an element's content, with the texts of the tables in it given by their identity."""
     page = _Page()
     todo: list[tuple] = [("in", c, "", False) for c in reversed(top.content)]
     while todo:
@@ -262,24 +331,18 @@ def _render(top: Element, depth: int = 0) -> str:
             if tag in BLOCKS or item.foreign and tag in FOREIGN_BLOCKS:
                 page.block(tag in SPACED)
                 todo.append(("out", tag, "", False))
-            if tag == "table" and depth < 8:
+            if id(item) in tables:
                 others = [c for c in _table_rows(item)[1] if not isinstance(c, str) or c.strip()]
-                todo.append(("in", _table(item, depth), "", True))
+                todo.append(("in", tables[id(item)], "", True))
                 todo.extend(("in", c, "", False) for c in reversed(others))
                 continue
             if mark:
                 page.text(mark, True)
             elif tag in ("td", "th", "mtd"):
                 page.space = True
-            number = 0
-            inner = []
-            for child in item.content:
-                label = ""
-                if isinstance(child, Element) and child.tag == "li" and tag in ("ol", "ul", "menu"):
-                    number += 1
-                    label = f"{number}. " if tag == "ol" else "- "
-                inner.append(("in", child, label, exact or tag in ("pre", "textarea")))
-            todo.extend(reversed(inner))
+            labels = _labels(item) if tag in ("ol", "ul", "menu") else {}
+            exact = exact or tag in ("pre", "textarea")
+            todo.extend(("in", child, labels.get(id(child), ""), exact) for child in reversed(item.content))
     return str(page)
 
 
@@ -290,7 +353,10 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return _render(builder.root)
+    tables: dict[int, str] = {}
+    for table in reversed(builder.tables):
+        tables[id(table)] = _table(table, tables)
+    return _render(builder.root, tables)
 
 
 def extract(pages: DataFrame) -> DataFrame:

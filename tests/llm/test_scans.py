@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 import pytest
 
@@ -111,12 +112,31 @@ def test_scan_of_odd_rows(spark):
         ("<svg/>x<svg><foreignObject><div>in<br/>side</div></foreignObject></svg>", "x\nin\nside"),
         ("<b>bo</b>ld <i>word", "bold word"),
         ("<div>unclosed <span>text", "unclosed text"),
+        ("<ol start=5><li>a<li value=9>b<li hidden>no<li>c</ol>", "5. a\n9. b\n10. c"),
+        ("<ol reversed><li>a<li>b</ol><ol start=x><li value=>c</ol>", "2. a\n1. b\n\n1. c"),
+        ("<table><tr><td colspan=2>wide<td>z<tr><td>a<td>b<td>c</table>", "wide  z\na  b  c"),
+        ("<table><tr><td rowspan=2>tall<td>x<tr><td>y<tr><td>low<td>z</table>", "tall  x\n      y\nlow   z"),
+        ("<table><tr><td colspan=2>very wide<td>z<tr><td>a<td>b<td>c</table>", "very wide  z\na  b       c"),
+        ("<table><tr><td colspan=99999999 rowspan=0>all<tr><td>more</table>", "all\n     more"),
+        ("<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>long<td>d</table><tr><td>e<td>f</table>", "a  b     c\n   long  d\ne  f"),
     ],
 )
 def test_visible_text(html, text):
     assert page_text.visible_text(html) == text
 
 
+def test_tables_inside_many_others_stay_aligned():
+    inner = "<table><tr><td>name<td>n<tr><td>x<td>1</table>"
+    assert page_text.visible_text("<table><tr><td>" * 40 + inner) == "name  n\nx     1"
+
+
+def test_time_grows_with_the_page_and_not_with_its_depth():
+    began = time.process_time()
+    for part in ("<div>", "<p><button><div>", "<div></b>", "<table><tr><td>"):
+        assert page_text.visible_text(part * 50_000 + "deep").strip() == "deep"
+    assert time.process_time() - began < 20
+
+
 def test_deeply_nested_and_long_pages():
     assert page_text.visible_text("<div>" * 5000 + "deep") == "deep"
     assert page_text.visible_text("<table><tr><td>" * 300 + "cell").strip() == "cell"
