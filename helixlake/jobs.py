@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from helixlake.functions.paths import sample_id, sample_part
 from helixlake.operators import aggregates as agg
-from helixlake.operators import manifests, profiles, relatedness, reports
+from helixlake.operators import assembly, manifests, profiles, relatedness, reports
 from helixlake.operators import validation as val
 from helixlake.operators.curation import CURATED_COLUMNS, classify_reads, curated_reads
 from helixlake.operators.lanes import find_adapters
@@ -384,6 +384,11 @@ def read_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return relatedness.read_overlaps(_lane_reads(spark, folder))
 
 
+def assemble_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The contigs of every sample of the shared lanes, to get from reads to genome sequence without a reference."""
+    return assembly.contigs(_lane_reads(spark, folder))
+
+
 # Summary table -----------------------------------------------------------------
 
 def _loaded_summary(spark: SparkSession, folder: str) -> tuple[str, Lake]:
