@@ -43,7 +43,7 @@ _BYTES = _random.integers(1, 1 << 63, 256, np.uint64)
 _BYTES[65:91] = _BYTES[97:123]
 _ODD = _random.integers(1, 1 << 62, COORDINATES + 16, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(1, 1 << 63, COORDINATES, np.uint64)
-_COMPARED_ODD, _COMPARED_SHIFTS = (_random.integers(1, 1 << 62, (2, COMPARED - COORDINATES, 1), np.uint64) * np.uint64(2)) + np.uint64(1)
+_COMPARED_ODD, _COMPARED_SHIFTS = _random.integers(1, 1 << 31, (2, COMPARED - COORDINATES), np.uint32) * np.uint32(2) + np.uint32(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BASE, _BASE_INVERSE = 0x5851F42D4C957F2D, pow(0x5851F42D4C957F2D, -1, 1 << 64)
@@ -103,17 +103,27 @@ def shingles(text: str | None, width: int, held: dict[int, np.ndarray]) -> np.nd
     return np.unique(_mixed(total))
 
 
+def _least(values: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """The smallest of the values under each permutation, worked out in blocks that fit a core's cache."""
+    least = np.full(len(factors), np.iinfo(values.dtype).max, values.dtype)
+    held = np.empty((len(factors), min(len(values), 512)), values.dtype)
+    for start in range(0, len(values), 512):
+        part = values[start : start + 512]
+        block = np.multiply(part, factors[:, None], out=held[:, : len(part)])
+        block += shifts[:, None]
+        np.minimum(least, block.min(axis=1), out=least)
+    return least
+
+
 def signature(values: np.ndarray) -> np.ndarray:
     """The smallest value of the set under each coordinate's permutation."""
-    return np.array([_mixed((values * a + b).min(keepdims=True))[0] for a, b in zip(_ODD, _SHIFTS, strict=False)])
+    return _mixed(_least(values, _ODD[:COORDINATES], _SHIFTS))
 
 
 def compared_bytes(values: np.ndarray, posted: np.ndarray) -> bytes:
-    """One byte of every coordinate: of those in ``posted``, then of the others that only count agreements."""
-    least = np.full(COMPARED - COORDINATES, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(values), 1024):
-        np.minimum(least, (values[start : start + 1024] * _COMPARED_ODD + _COMPARED_SHIFTS).min(axis=1), out=least)
-    return np.concatenate([posted, _mixed(least)]).astype(np.uint8).tobytes()
+    """One byte of every coordinate: of those in ``posted``, then of the others, which only count agreements and take 32 bits."""
+    others = _least((values >> np.uint64(32)).astype(np.uint32), _COMPARED_ODD, _COMPARED_SHIFTS)
+    return np.concatenate([posted, _mixed(others.astype(np.uint64))]).astype(np.uint8).tobytes()
 
 
 def linked_groups(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
