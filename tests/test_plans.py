@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from helixlake.operators.aggregates import join_summary, sample_gc
 from helixlake.operators.curation import classify_reads
-from helixlake.operators.validation import validate_uploads
+from helixlake.operators.validation import staged_uploads, validate_uploads
 from helixlake.plans import catalog
 from helixlake.plans.ingest import write_curated
 from helixlake.plans.workspace import run_folder, table_name
@@ -51,3 +51,7 @@ def test_validation_runs_without_row_at_a_time_python(spark, small):
     p = plan(validate_uploads(tables.seq_files(spark, small)))
     assert "BatchEvalPython" not in p
     assert "ReadSchema: struct<file_id:bigint,bucket:string,path:string,content:binary>" in p
+
+
+def test_staging_judges_the_records_of_an_upload_once(spark, small):
+    assert plan(staged_uploads(tables.seq_files(spark, small))).split("== Initial Plan ==")[0].count("Invalid DNA characters") == 1
