@@ -89,6 +89,8 @@ def empty_partitions(spark: SparkSession, path: str, source: str, column: str, v
     Only samples that lost their last valid read come here, and only their names
     come to the driver.
     """
+    if values.isEmpty():
+        return
     table = table_name("emptied")
     spark.sql(
         f"CREATE TABLE {table} (read_id STRING, {column} STRING) USING {source} "

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from helixlake import jobs
 from helixlake.operators import aggregates as agg
 from helixlake.operators.curation import CURATED_COLUMNS
-from helixlake.plans.ingest import Lake, ingest
+from helixlake.plans import catalog
+from helixlake.plans.ingest import PARTS, Lake, ingest
 from helixlake.plans.workspace import run_folder, table_name
 from helixlake.sources import tables
 from helixlake.sources.processed import read_processed
@@ -100,3 +101,21 @@ def test_a_sample_has_few_files(spark, small):
     ingest(spark, tables.seq_files(spark, small), root, write_csv=False)
     per_sample = Counter(f.rsplit("/", 2)[-2] for f in spark.read.parquet(Lake(root).outcomes).inputFiles())
     assert max(per_sample.values()) == 1
+
+
+def test_per_upload_tables_and_clearing_do_not_grow_with_the_samples(spark, monkeypatch):
+    def uploads(spoilt):
+        content = lambda s: b"@r1\nACGU\n+\nIIII\n" if s % 2 or s == spoilt else b"@r1\nACGT\n+\nIIII\n"  # made up for the test
+        rows = [(s, "b", f"raw/g/s{s}/a.fastq", 16, dt.datetime(2026, 1, 1), bytearray(content(s))) for s in range(2 * PARTS)]
+        return spark.createDataFrame(rows, "file_id bigint, bucket string, path string, size bigint, modified timestamp, content binary")
+
+    cleared = []
+    monkeypatch.setattr(catalog, "empty_partitions", lambda *a: cleared.append([r[0] for r in a[-1].collect()]))
+    root = run_folder(spark, "many-samples")
+    ingest(spark, uploads(-1), root, write_csv=False)
+    samples = spark.createDataFrame([(f"s{s}",) for s in range(8)], "sample_id string")
+    out = ingest(spark, uploads(4), root, samples=samples, write_csv=False)
+    assert cleared == [["s4"]]
+    assert out.count() == 2 * PARTS and out.filter("valid").count() == PARTS - 1
+    for path in (Lake(root).verdicts, Lake(root).outcomes):
+        assert len(spark.read.parquet(path).inputFiles()) <= PARTS
