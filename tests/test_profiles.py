@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -50,3 +51,16 @@ def test_kmers_across_blocks(spark, monkeypatch):
     reads = [("a", "ACGTTGCANNACGTAGGATCCA"), ("a", "tgcaacgt"), (None, "AC"), (None, "GATTACAGATTACA"), ("b", "")]
     found = profiles.kmer_spectrum(spark.createDataFrame(reads, "sample_id string, sequence string"), 5).collect()
     assert {(r.sample_id, r.occurrences): r.kmers for r in found} == dict(spectrum(reads, 5))
+
+
+def test_kmers_travel_packed_and_are_counted_in_parts(spark, monkeypatch):
+    source = random.Random(1)
+    reads = [(s, "".join(source.choice("ACGT") for _ in range(60))) for s in ("a", "b", None) for _ in range(5)] * 2
+    frame = spark.createDataFrame(reads, "sample_id string, sequence string").coalesce(1)
+    assert profiles._kmer_blocks(frame, 21).count() == 3
+    want = {(s, 2, 200) for s in ("a", "b", None)}
+    assert {tuple(r) for r in profiles.kmer_spectrum(frame).collect()} == want
+    monkeypatch.setattr(profiles, "PART_BASES", 100)
+    assert profiles._kmer_blocks(frame, 21).count() > 3
+    assert {tuple(r) for r in profiles.kmer_spectrum(frame).collect()} == want
+    assert profiles.kmer_counts(frame, least=3).isEmpty()
