@@ -24,7 +24,7 @@ def _sketches(reads: DataFrame) -> DataFrame:
     Hashes are spread evenly, so a sample's number of k-mers tells below which value
     some more than the wanted ones lie. Only those are brought together.
     """
-    kmers = kmer_counts(reads).groupBy("sample_id", "kmer").agg(F.sum("n").alias("n")).filter("n > 1")
+    kmers = kmer_counts(reads, least=2)
     hashes = written(kmers.select("sample_id", F.xxhash64("kmer").alias("hash")), "sample-kmers")
     sizes = hashes.groupBy("sample_id").agg(F.count(F.lit(1)).alias("kmers"))
     low = F.col("hash") / 2.0**64 + 0.5 <= 2.0 * SKETCH / F.col("kmers")
