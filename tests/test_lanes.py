@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from helixlake import jobs
-from helixlake.operators import relatedness
+from helixlake.operators import lanes, relatedness
 from helixlake.operators.lanes import demultiplex, find_adapters, without_adapters
 from helixlake.plans.ingest import Lake
 from helixlake.plans.run_ingest import ingest_lanes, split_lanes
@@ -139,3 +139,16 @@ def test_lane_jobs_over_odd_tables(spark, odd):
     published = jobs.ingest_runs(spark, odd)
     assert 0 < published.count() < reads
     assert published.filter("read_length <> length(sequence) or sample_id is null or quality_scores rlike '[!-4]$'").count() == 0
+
+
+def test_only_frequent_strings_of_a_lane_leave_the_count(spark):
+    source = random.Random(2)
+    reads = [("r", 1, bases(source, 40) + ADAPTER[:20]) for _ in range(30)]
+    frame = spark.createDataFrame(reads, "run_id string, lane int, sequence string").repartition(3)
+    sizes = spark.createDataFrame([("r", 1, 10, 4)], "run_id string, lane int, least long, parts long")
+    want = Counter()
+    for _, _, text in reads:
+        want.update({text[i : i + k] for k in (11, 12, 13) for i in range(len(text) - k + 1)})
+    code = lambda s: sum("ACGT".index(b) << 2 * i for i, b in enumerate(reversed(s)))
+    got = {(r.k, r.code): r.n for r in lanes._seed_counts(frame, sizes).collect()}
+    assert got == {(len(s), code(s)): n for s, n in want.items() if n >= 4}
