@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from helixlake import jobs
@@ -64,3 +65,8 @@ def test_kmers_travel_packed_and_are_counted_in_parts(spark, monkeypatch):
     assert profiles._kmer_blocks(frame, 21).count() > 3
     assert {tuple(r) for r in profiles.kmer_spectrum(frame).collect()} == want
     assert profiles.kmer_counts(frame, least=3).isEmpty()
+
+
+@pytest.mark.parametrize("numbers", [[], [3], [5, -1, 5, 2**62, -1, 0]])
+def test_different_numbers_in_order(numbers):
+    assert profiles.different(np.array(numbers, np.int64)).tolist() == sorted(set(numbers))
