@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from helixlake.operators.profiles import kmer_counts
+from helixlake.operators.profiles import different, kmer_counts
 from helixlake.operators.sizing import written
 
 SKETCH = 2_000
@@ -113,7 +113,7 @@ def _marks(reads: DataFrame) -> DataFrame:
                 whole = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(known, words).all(axis=1))
                 marked = whole + windows[whole].argmin(axis=1)
                 opening = np.isin(whole, starts[:-1])
-                for first, places in ((False, np.unique(marked)), (True, marked[opening])):
+                for first, places in ((False, different(marked)), (True, marked[opening])):
                     owner = np.searchsorted(starts, places, side="right") - 1
                     columns = batch.select(library).take(pa.array(owner)).columns
                     flags = [pa.array(np.full(len(places), x)) for x in (turned, first)]
@@ -147,9 +147,12 @@ def read_overlaps(reads: DataFrame) -> DataFrame:
         .withColumn("overlap", overlap)
         .filter((F.col("overlap") >= LEAST_OVERLAP) & (F.col("overlap") <= F.least("size_a", "size_b")))
     )
-    text = lambda s: reads.select(F.col("read_key").alias(f"read_key_{s}"), F.col("sequence").alias(f"sequence_{s}"))
-    both = met.join(text("a"), "read_key_a").join(text("b"), "read_key_b")
-    end = F.substring(_turned(F.col("sequence_a"), F.col("reversed_a")), F.col("size_a") - F.col("overlap") + 1, F.col("overlap"))
-    start = F.substring(_turned(F.col("sequence_b"), F.col("reversed_b")), F.lit(1), F.col("overlap"))
+    # Each read is turned once here, and not again for every read that it meets.
+    directions = reads.select("read_key", "sequence", F.explode(F.array(F.lit(False), F.lit(True))).alias("reversed"))
+    texts = written(directions.select("read_key", "reversed", _turned(F.col("sequence"), F.col("reversed")).alias("sequence")), "turned-reads")
+    text = lambda s: texts.select(*(F.col(c).alias(f"{c}_{s}") for c in texts.columns))
+    both = met.join(text("a"), ["read_key_a", "reversed_a"]).join(text("b"), ["read_key_b", "reversed_b"])
+    end = F.substring("sequence_a", F.col("size_a") - F.col("overlap") + 1, F.col("overlap"))
+    start = F.substring("sequence_b", F.lit(1), F.col("overlap"))
     keys = [F.col("read_key_a").alias("read_a"), F.col("read_key_b").alias("read_b"), F.col("reversed_a").alias("a_reversed"), F.col("reversed_b").alias("b_reversed")]
     return both.filter((end == start) & ~F.contains(end, F.lit("N"))).groupBy(*keys).agg(F.max("overlap").alias("overlap"))

@@ -109,6 +109,12 @@ def test_overlaps_equal_those_of_every_pair(spark):
     assert found == want and len(want) > 500
 
 
+def test_reads_are_turned_before_they_meet(spark):
+    reads = [(n, "r", 1, "s", text) for n, text in library(random.Random(5))][:4]
+    found = relatedness.read_overlaps(spark.createDataFrame(reads, "read_key long, run_id string, lane int, sample_id string, sequence string"))
+    assert "translate(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("sketch", [300, 2_000])
 def test_related_samples_are_close_to_exact_overlap(spark, monkeypatch, sketch):
     monkeypatch.setattr(relatedness, "SKETCH", sketch)
